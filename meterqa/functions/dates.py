@@ -105,3 +105,14 @@ def date_spine(spark, start: dt.date | str, end: dt.date | str):
             F.sequence(F.lit(lo), F.lit(hi), F.expr("interval 1 day"))
         ).alias("read_date")
     )
+
+
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp, zone-free."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+
+
+def ntz_seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Seconds from ``earlier`` to ``later`` as a double, with microseconds."""
+    return (ntz_micros(later) - ntz_micros(earlier)) / F.lit(1_000_000.0)

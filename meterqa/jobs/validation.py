@@ -17,6 +17,27 @@ WHERE mtr_number IS NOT NULL AND record_status = 1
   AND mtr_entry_type = '{std.SMART_ENTRY_TYPE}'
 """
 
+IN_RANGE_SQL = f"""meter_time >= TIMESTAMP '{std.START} 00:00:00'
+  AND meter_time < TIMESTAMP '{std.END}' + INTERVAL 1 DAY"""
+
+SUCCESS_SQL = "status = 'Success' AND status_message = 'Successfully Completed'"
+
+COUNTED_HES_ROWS_SQL = f"""
+SELECT CAST(meter_time AS DATE) AS read_date, meter_number AS mtr_number, meter_time, received_at
+FROM hes_readings
+WHERE {SUCCESS_SQL} AND {IN_RANGE_SQL}
+  AND meter_number IN ({ACTIVE_KEYS_SQL})
+"""
+
+COUNTED_MDM_ROWS_SQL = f"""
+SELECT strptime(lp_date, '%Y%m%d')::DATE AS read_date, mtr_number, lp_time
+FROM mdm_readings
+WHERE lp_date IN (
+    SELECT strftime(d, '%Y%m%d')
+    FROM range(DATE '{std.START}', DATE '{std.END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+  AND mtr_number IN ({ACTIVE_KEYS_SQL})
+"""
+
 HES_DAILY_COUNTS_SQL = f"""
 SELECT CAST(meter_time AS DATE) AS read_date, meter_number AS mtr_number,
        CAST(COUNT(DISTINCT meter_time) AS BIGINT) AS hes_cnt

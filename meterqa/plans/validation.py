@@ -32,9 +32,14 @@ from meterqa.rules import ValidationRules
 
 
 def successful_hes_readings(
-    hes: DataFrame, active: DataFrame, start: dt.date | str, end: dt.date | str, rules: ValidationRules
+    hes: DataFrame,
+    active: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    rules: ValidationRules,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The HES rows the daily counts count, as ``(read_date, mtr_number, meter_time)``.
+    """The HES rows the daily counts count, as ``(read_date, mtr_number, meter_time, *keep)``.
 
     Successful, in the half-open range and of an active meter; repeats kept.
     """
@@ -43,8 +48,9 @@ def successful_hes_readings(
         F.col("meter_number").alias("mtr_number"),
         "meter_time",
         reading_date("meter_time").alias("read_date"),
+        *keep,
     )
-    return semi_join_active(rows, active).select("read_date", "mtr_number", "meter_time")
+    return semi_join_active(rows, active).select("read_date", "mtr_number", "meter_time", *keep)
 
 
 def hes_daily_counts(
