@@ -79,7 +79,7 @@ def read_days(
     date_col: str = "read_date",
 ) -> DataFrame:
     """Read a day-partitioned output; a day filter prunes partitions."""
-    df = spark.read.schema(schema).parquet(target)
+    df = spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
     if days is not None:
         df = df.filter(F.col(date_col).isin(sorted({as_date(d) for d in days})))
     return df

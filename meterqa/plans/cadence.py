@@ -139,7 +139,9 @@ def missing_slots(
             F.col("read_date").cast("timestamp_ntz"),
         ).alias("slot_time"),
     )
-    return slots.join(held, ["mtr_number", "slot_time"], "left_anti")
+    return slots.join(held, ["mtr_number", "slot_time"], "left_anti").select(
+        "read_date", "mtr_number", "slot_time", "cadence_min"
+    )
 
 
 def grid_alignment(counted: DataFrame, cadence: DataFrame) -> DataFrame:
