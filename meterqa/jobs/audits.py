@@ -296,3 +296,44 @@ def mdm_quality_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every MDM row with the first feed rule it breaks."""
     mdm = _t(spark, tables_dir).mdm_readings
     return feeds.tag_rows(mdm, feeds.mdm_row_reason())
+
+
+TOP_REPORTING_METERS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY rows DESC, meter_number) AS BIGINT) AS rank, meter_number, rows,
+       rows::DOUBLE / (SELECT COUNT(*) FROM hes_readings WHERE meter_number IS NOT NULL) AS share
+FROM (SELECT meter_number, COUNT(*)::BIGINT AS rows FROM hes_readings WHERE meter_number IS NOT NULL GROUP BY 1) x
+ORDER BY rows DESC, meter_number LIMIT 10
+"""
+
+APPROX_HEAVY_HITTER_METERS_SQL = """
+SELECT meter_number, COUNT(*)::BIGINT AS rows FROM hes_readings WHERE meter_number IS NOT NULL
+GROUP BY 1 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM hes_readings WHERE meter_number IS NOT NULL)
+"""
+
+
+def top_reporting_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten meter numbers with the most head-end rows."""
+    from meterqa.plans import approx
+
+    return approx.top_reporting_meters(_t(spark, tables_dir).hes_readings, 10)
+
+
+def approx_heavy_hitter_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter numbers holding at least 1% of head-end rows, found with bounded summaries."""
+    from meterqa.plans import approx
+
+    return approx.heavy_hitter_meters(_t(spark, tables_dir).hes_readings, 0.01)
+
+
+def approx_daily_reporting_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct meter numbers heard per day."""
+    from meterqa.plans import approx
+
+    return approx.approx_daily_reporting_meters(_t(spark, tables_dir).hes_readings, std.START, std.END)
+
+
+def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 arrival lag per day."""
+    from meterqa.plans import approx
+
+    return approx.approx_arrival_lag_quantiles(_t(spark, tables_dir).hes_readings, std.START, std.END, std.RULES)
