@@ -108,9 +108,21 @@ def date_spine(spark, start: dt.date | str, end: dt.date | str):
 
 
 def ntz_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp, zone-free."""
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp.
+
+    Built from the calendar fields, which ``timestamp_ntz`` stores as they
+    are; converting through ``timestamp`` would apply the session time zone
+    and its daylight-saving shifts.
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+    days = F.datediff(F.to_date(col), F.lit(dt.date(1970, 1, 1))).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(col).cast("long") * F.lit(3_600_000_000)
+        + F.minute(col).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
 
 
 def ntz_seconds_between(earlier: Column | str, later: Column | str) -> Column:
