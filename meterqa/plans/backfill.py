@@ -237,3 +237,45 @@ def split_feed(tagged: DataFrame, quarantine: str, clean: str, key: str) -> Data
     return written.groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("meters")
     )
+
+
+@dataclass(frozen=True)
+class JdbcTables:
+    """Names of the source and target tables in a relational database."""
+
+    meter_master: str = "cdb.meter_master"
+    hes_readings: str = "fep.fep_csv_lp"
+    mdm_readings: str = "mdms.mdm_loadprofile_data"
+    hes_counts: str = "bfd.hes_counts"
+    mdm_counts: str = "bfd.mdm_counts"
+    exceptions: str = "bfd.exceptions"
+
+
+def validate_range_jdbc(
+    spark: SparkSession,
+    conn,
+    names: JdbcTables,
+    start: dt.date | str,
+    end: dt.date | str,
+    rules: ValidationRules,
+    hes_partitions: int = 200,
+) -> DataFrame:
+    """Run the range backfill against a database: read there, write the outputs back.
+
+    HES is read in half-open time slices and MDM one day label per partition
+    (each source row in the range exactly once); target tables keep their
+    definitions. Returns the run summary of what was computed and written.
+    """
+    from meterqa.sources import jdbc
+
+    days = days_between(start, end)
+    tables = MeterTables(
+        meter_master=jdbc.scan_jdbc_table(spark, conn, names.meter_master),
+        hes_readings=jdbc.scan_jdbc_time_range(spark, conn, names.hes_readings, "meter_time", start, end, hes_partitions),
+        mdm_readings=jdbc.scan_jdbc_day_keys(spark, conn, names.mdm_readings, "lp_date", days),
+    )
+    hes, mdm, exc = compute_outputs(tables, start, end, rules)
+    jdbc.replace_days_jdbc(hes, conn, names.hes_counts, days)
+    jdbc.replace_days_jdbc(mdm, conn, names.mdm_counts, days)
+    jdbc.replace_days_jdbc(exc, conn, names.exceptions, days)
+    return run_summary(spark, days[0], days[-1], hes, mdm, exc)
