@@ -132,7 +132,15 @@ def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     """Group meters with k-means (Lloyd iterations until centres settle).
 
     Returns each meter's cluster, its profile and its distance to the centre.
+    ``k`` is lowered to the number of distinct profiles when there are fewer.
     """
+    distinct_profiles = profiles.select(*PROFILE_FEATURES).distinct().count()
+    if distinct_profiles < 2:
+        # Zero or one distinct profile: a single group, every meter on its centre.
+        return profiles.select(
+            "mtr_number", F.lit(0).cast("long").alias("cluster"), *PROFILE_FEATURES, F.lit(0.0).alias("distance")
+        )
+    k = min(k, distinct_profiles)
     assembled = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(
         assembled
