@@ -317,18 +317,8 @@ def late_arrivals_after_cutoff(spark: SparkSession, tables_dir: str) -> DataFram
     return cadence.late_arrivals_after_cutoff(spark, counted, std.START, std.END)
 
 
-def missing_slots_by_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected intervals of reporting meter-days that neither feed holds.
-
-    A meter's interval and clock offset are inferred from its own readings;
-    where they cannot be inferred its vendor's default interval is used on
-    the midnight grid. Meter-days are those either feed counts.
-    """
-    t = std.tables(spark, tables_dir)
-    active = active_meters(t.meter_master, std.RULES)
-    counted = v.successful_hes_readings(t.hes_readings, active, std.START, std.END, std.RULES)
-    hes = v.hes_daily_counts(t.hes_readings, active, std.START, std.END, std.RULES)
-    mdm = v.mdm_daily_counts(t.mdm_readings, active, std.START, std.END)
+def _meter_grid(t, active, counted):
+    """Each meter's interval and clock offset, inferred from its readings or its vendor's default."""
     inferred = cadence.cadence_profile(counted).filter(F.col("cadence_min") > 0)
     aligned = cadence.grid_alignment(counted, inferred)
     vendor_default = (
@@ -339,15 +329,43 @@ def missing_slots_by_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("offset_us", F.lit(0).cast("long"))
         .join(aligned.select("mtr_number"), "mtr_number", "left_anti")
     )
-    grid = aligned.unionByName(vendor_default)
+    return aligned.unionByName(vendor_default)
+
+
+def _slot_inputs(spark: SparkSession, tables_dir: str):
+    t = std.tables(spark, tables_dir)
+    active = active_meters(t.meter_master, std.RULES)
+    counted = v.successful_hes_readings(t.hes_readings, active, std.START, std.END, std.RULES)
+    hes = v.hes_daily_counts(t.hes_readings, active, std.START, std.END, std.RULES)
+    mdm = v.mdm_daily_counts(t.mdm_readings, active, std.START, std.END)
     meter_days = hes.select("read_date", "mtr_number").unionByName(mdm.select("read_date", "mtr_number")).distinct()
+    hes_slots = counted.select("read_date", "mtr_number", F.col("meter_time").alias("slot_time"))
+    mdm_slots = (
+        v.labelled_mdm_readings(t.mdm_readings, active, std.START, std.END)
+        .filter(F.col("lp_time").isNotNull())
+        .select("read_date", "mtr_number", F.col("lp_time").alias("slot_time"))
+    )
+    return t, active, counted, meter_days, hes_slots, mdm_slots
+
+
+def missing_slots_by_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected intervals of reporting meter-days that neither feed holds.
+
+    A meter's interval and clock offset are inferred from its own readings;
+    where they cannot be inferred its vendor's default interval is used on
+    the midnight grid. Meter-days are those either feed counts; a slot is
+    held when either feed has that meter at that exact time.
+    """
+    t, active, counted, meter_days, hes_slots, mdm_slots = _slot_inputs(spark, tables_dir)
     held = (
-        counted.select("mtr_number", F.col("meter_time").alias("slot_time"))
-        .unionByName(
-            v.labelled_mdm_readings(t.mdm_readings, active, std.START, std.END)
-            .filter(F.col("lp_time").isNotNull())
-            .select("mtr_number", F.col("lp_time").alias("slot_time"))
-        )
+        hes_slots.select("mtr_number", "slot_time")
+        .unionByName(mdm_slots.select("mtr_number", "slot_time"))
         .distinct()
     )
-    return cadence.missing_slots(meter_days, grid, held)
+    return cadence.missing_slots(meter_days, _meter_grid(t, active, counted), held)
+
+
+def cadence_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporting meter-day: slots expected on the meter's own grid and those each feed holds."""
+    t, active, counted, meter_days, hes_slots, mdm_slots = _slot_inputs(spark, tables_dir)
+    return cadence.cadence_completeness(meter_days, _meter_grid(t, active, counted), hes_slots, mdm_slots)

@@ -159,3 +159,42 @@ def grid_alignment(counted: DataFrame, cadence: DataFrame) -> DataFrame:
     return per.groupBy("mtr_number", "cadence_min").agg(
         F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("offset_us"))).alias("_m")
     ).select("mtr_number", "cadence_min", F.col("_m.offset_us").alias("offset_us"))
+
+
+def cadence_completeness(
+    meter_days: DataFrame, grid: DataFrame, hes_slots: DataFrame, mdm_slots: DataFrame
+) -> DataFrame:
+    """Per meter-day: slots expected on the meter's own grid and how many each feed holds.
+
+    ``grid`` is ``(mtr_number, cadence_min, offset_us)``; ``hes_slots`` and
+    ``mdm_slots`` are ``(read_date, mtr_number, slot_time)``. A slot counts
+    once, and only when it sits on the grid. No slot list is materialized:
+    on-grid times are recognised arithmetically.
+    """
+    day_us = 24 * 3600 * 1_000_000
+    step = F.col("cadence_min") * F.lit(60_000_000)
+    since_midnight = ntz_micros("slot_time") - ntz_micros(F.col("read_date").cast("timestamp_ntz"))
+
+    def on_grid(slots: DataFrame, name: str) -> DataFrame:
+        joined = slots.join(grid, "mtr_number", "inner").filter(F.col("cadence_min") > 0)
+        hit = ((since_midnight - F.col("offset_us")) % step == 0) & (since_midnight >= F.col("offset_us"))
+        return joined.filter(hit).groupBy("read_date", "mtr_number").agg(
+            F.count_distinct("slot_time").alias(name)
+        )
+
+    base = meter_days.join(grid, "mtr_number", "inner").filter(F.col("cadence_min") > 0)
+    expected = F.ceil((F.lit(day_us) - F.col("offset_us")) / step).cast("long")
+    out = (
+        base.select("read_date", "mtr_number", F.col("cadence_min").cast("long").alias("cadence_min"), expected.alias("expected_slots"))
+        .join(on_grid(hes_slots, "hes_slots"), ["read_date", "mtr_number"], "left")
+        .join(on_grid(mdm_slots, "mdm_slots"), ["read_date", "mtr_number"], "left")
+    )
+    return out.select(
+        "read_date",
+        "mtr_number",
+        "cadence_min",
+        "expected_slots",
+        F.coalesce(F.col("hes_slots"), F.lit(0)).cast("long").alias("hes_slots"),
+        F.coalesce(F.col("mdm_slots"), F.lit(0)).cast("long").alias("mdm_slots"),
+        (F.coalesce(F.col("mdm_slots"), F.lit(0)) / F.col("expected_slots")).cast("double").alias("mdm_share"),
+    )

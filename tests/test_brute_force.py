@@ -56,3 +56,25 @@ def test_missing_slots_job_runs(spark, sf001):
     assert df.columns == ["read_date", "mtr_number", "slot_time", "cadence_min"]
     rows = df.filter(F.col("read_date") == F.lit(dt.date(2024, 2, 29))).count()
     assert rows > 0
+
+
+def test_cadence_completeness_brute_force(spark):
+    # Made-up meter-days on a 15-minute grid offset by 7 minutes, with off-grid and repeated slots.
+    day = dt.date(2024, 2, 29)
+    midnight = dt.datetime(2024, 2, 29)
+    meter_days = spark.createDataFrame([(day, "A1")], "read_date date, mtr_number string")
+    grid = spark.createDataFrame([("A1", 15, 7 * 60_000_000)], "mtr_number string, cadence_min long, offset_us long")
+    on = [midnight + dt.timedelta(minutes=7 + 15 * k) for k in range(96)]
+    hes_rows = [(day, "A1", t) for t in on[:50]] + [(day, "A1", on[0])] + [(day, "A1", midnight + dt.timedelta(minutes=8))]
+    mdm_rows = [(day, "A1", t) for t in on[10:40]] + [(day, "A1", midnight + dt.timedelta(minutes=3))]
+    schema = "read_date date, mtr_number string, slot_time timestamp_ntz"
+    out = cadence.cadence_completeness(
+        meter_days, grid, spark.createDataFrame(hes_rows, schema), spark.createDataFrame(mdm_rows, schema)
+    ).collect()
+    assert [tuple(r) for r in out] == [(day, "A1", 15, 96, 50, 30, 30 / 96)]
+
+
+def test_cadence_completeness_job(spark, sf001):
+    rows = analysis.cadence_completeness(spark, sf001).collect()
+    assert rows
+    assert all(0 <= r.mdm_slots <= r.expected_slots and 0 <= r.hes_slots <= r.expected_slots for r in rows)
