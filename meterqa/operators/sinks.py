@@ -43,12 +43,15 @@ def replace_days(
     target: str,
     days: Iterable[dt.date | str],
     date_col: str = "read_date",
+    present: Iterable[dt.date] | None = None,
 ) -> list[dt.date]:
     """Make each requested day of ``target`` hold exactly ``df``'s rows of that day.
 
     Rows of other days in ``df`` are ignored; days of ``target`` outside the
     request keep their files. Returns the requested days that ended empty.
-    ``df`` should be materialized (checkpointed) first: it is read twice.
+    ``present`` (the days that have rows, if the caller knows them) saves a
+    pass over ``df``; otherwise ``df`` should be materialized first, as it is
+    read twice.
     """
     wanted = sorted({as_date(d) for d in days})
     if not wanted:
@@ -60,8 +63,10 @@ def replace_days(
         .partitionBy(date_col)
         .parquet(target)
     )
-    present = {r[0] for r in rows.select(date_col).distinct().collect()}
-    empty = [d for d in wanted if d not in present]
+    if present is None:
+        present = [r[0] for r in rows.select(date_col).distinct().collect()]
+    have = {as_date(d) for d in present}
+    empty = [d for d in wanted if d not in have]
     if empty:
         spark = df.sparkSession
         payload = T.StructType([f for f in df.schema.fields if f.name != date_col])

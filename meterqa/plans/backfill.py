@@ -83,12 +83,23 @@ def compute_outputs(
 
 
 def store_days(
-    store: OutputStore, days: list[dt.date], hes: DataFrame, mdm: DataFrame, exc: DataFrame
-) -> None:
-    """Replace the given days of all three outputs, exceptions last."""
-    replace_days(hes, store.hes_counts, days)
-    replace_days(mdm, store.mdm_counts, days)
-    replace_days(exc, store.exceptions, days)
+    spark: SparkSession, store: OutputStore, days: list[dt.date], hes: DataFrame, mdm: DataFrame, exc: DataFrame
+) -> DataFrame:
+    """Replace the given days of all three outputs, exceptions last; returns their run summary.
+
+    The summary is computed once from the materialized outputs (at most one
+    row per day reaches the driver); it tells which days end empty and is
+    what the store holds for those days afterwards.
+    """
+    summary = run_summary(spark, days[0], days[-1], hes, mdm, exc).filter(F.col("read_date").isin(days))
+    rows = summary.collect()
+    for df, target, col in (
+        (hes, store.hes_counts, "hes_rows"),
+        (mdm, store.mdm_counts, "mdm_rows"),
+        (exc, store.exceptions, "exception_rows"),
+    ):
+        replace_days(df, target, days, present=[r.read_date for r in rows if r[col] > 0])
+    return spark.createDataFrame(rows, schemas.RUN_SUMMARY)
 
 
 def stored_summary(spark: SparkSession, store: OutputStore, days: list[dt.date]) -> DataFrame:
@@ -114,8 +125,7 @@ def validate_range(
     """
     days = days_between(start, end)
     hes, mdm, exc = compute_outputs(tables, start, end, rules)
-    store_days(store, days, hes, mdm, exc)
-    return stored_summary(spark, store, days)
+    return store_days(spark, store, days, hes, mdm, exc)
 
 
 def validate_day(
@@ -183,8 +193,7 @@ def revalidate_since(
     if not days:
         return spark.createDataFrame([], schemas.RUN_SUMMARY)
     hes, mdm, exc = compute_outputs(tables, days[0], days[-1], rules, days=days)
-    store_days(store, days, hes, mdm, exc)
-    return stored_summary(spark, store, days)
+    return store_days(spark, store, days, hes, mdm, exc)
 
 
 def validate_range_day_tables(

@@ -31,6 +31,9 @@ def test_validate_range_stores_exact_outputs(spark, sf001, scratch_dir):
     assert_matches_sql(hes.select("read_date", "mtr_number", "hes_cnt"), HES_DAILY_COUNTS_SQL, sf001)
     assert_matches_sql(mdm.select("read_date", "mtr_number", "blp_cnt"), MDM_DAILY_COUNTS_SQL, sf001)
     assert_matches_sql(exc.select("read_date", "mtr_number", "rn"), INCOMPLETE_METERS_SQL, sf001)
+    days = [r.read_date for r in summary.collect()]
+    stored = b.stored_summary(spark, store, days)
+    assert normalise(spark_rows(stored)[1]) == normalise(spark_rows(summary)[1])
     before = _snapshot(spark, store)
     jobs.validate_range(spark, sf001, store).collect()
     assert _snapshot(spark, store) == before
