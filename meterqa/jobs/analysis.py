@@ -220,7 +220,7 @@ def hes_slots_missing_in_mdm(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = std.tables(spark, tables_dir)
     active = active_meters(t.meter_master, std.RULES)
     counted = v.successful_hes_readings(t.hes_readings, active, std.START, std.END, std.RULES)
-    return reconciliation.hes_slots_missing_in_mdm(counted, t.mdm_readings)
+    return reconciliation.hes_slots_missing_in_mdm(counted, t.mdm_readings, std.START, std.END)
 
 
 def mdm_slots_without_hes(spark: SparkSession, tables_dir: str) -> DataFrame:

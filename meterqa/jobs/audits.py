@@ -305,9 +305,13 @@ FROM (SELECT meter_number, COUNT(*)::BIGINT AS rows FROM hes_readings WHERE mete
 ORDER BY rows DESC, meter_number LIMIT 10
 """
 
-APPROX_HEAVY_HITTER_METERS_SQL = """
-SELECT meter_number, COUNT(*)::BIGINT AS rows FROM hes_readings WHERE meter_number IS NOT NULL
-GROUP BY 1 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM hes_readings WHERE meter_number IS NOT NULL)
+# Exact counts of every meter holding at least 0.5% of keyed rows: the estimate must list all
+# keys from 1% up, none below 0.5%, with counts within 0.5% of all keyed rows.
+HEAVY_HITTER_CANDIDATES_SQL = """
+SELECT meter_number, COUNT(*)::BIGINT AS rows,
+       (SELECT COUNT(*) FROM hes_readings WHERE meter_number IS NOT NULL)::BIGINT AS keyed_rows
+FROM hes_readings WHERE meter_number IS NOT NULL
+GROUP BY 1 HAVING COUNT(*) >= 0.005 * (SELECT COUNT(*) FROM hes_readings WHERE meter_number IS NOT NULL)
 """
 
 
@@ -319,7 +323,7 @@ def top_reporting_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitter_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Meter numbers holding at least 1% of head-end rows, found with bounded summaries."""
+    """Meter numbers holding at least 1% of head-end rows, from one pass with bounded summaries."""
     from meterqa.plans import approx
 
     return approx.heavy_hitter_meters(_t(spark, tables_dir).hes_readings, 0.01)

@@ -3,8 +3,8 @@
 Distinct meters use HyperLogLog++ (``approx_count_distinct``) and lag
 quantiles use Spark's quantile summaries (``percentile_approx``): both are
 aggregates whose partial state has a fixed size, merged across tasks.
-Heavy hitters use mergeable Misra-Gries summaries computed per partition and
-then confirmed by an exact recount of the few surviving candidates.
+Heavy hitters use mergeable Misra-Gries summaries computed per partition in
+one pass, with a stated error bound.
 """
 
 from __future__ import annotations
@@ -72,55 +72,49 @@ def _misra_gries(k: int):
     Each Arrow batch is counted with ``value_counts`` and merged into the
     running summary; when more than ``k`` keys remain, the (k+1)-th largest
     count is subtracted from all. Every estimate undercounts by at most
-    rows / (k + 1) of the partition.
+    rows / (k + 1) of the partition. The partition's row count is emitted as
+    one extra row with a null key.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
             counts = batch["meter_number"].value_counts()
+            rows += len(batch)
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"meter_number": counters.index.astype(str), "est": counters.values.astype("int64")})
+        keys = [str(x) for x in counters.index] + [None]
+        yield pd.DataFrame({"meter_number": keys, "est": list(counters.values.astype("int64")) + [rows]})
 
     return summarize
 
 
-def _total(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-
-
 def heavy_hitter_meters(hes: DataFrame, share: float = 0.01, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Meter numbers holding at least ``share`` of the non-null head-end rows.
-
-    Candidates are the keys whose merged summary estimate can still reach the
-    share; their rows are then counted exactly, so the output is exact. The
-    candidate set holds at most ``1 / (share - 1 / (k + 1))`` keys, a proven
-    bound that makes its broadcast safe.
+    """Meter numbers holding at least ``share`` of the non-null head-end rows, in one pass.
+
+    Partition summaries are merged by summing (Misra-Gries summaries are
+    mergeable), so a key's merged estimate lies in ``[true - N/(k+1), true]``.
+    A key is reported when its estimate reaches ``share * N - N/(k+1)``: every
+    key holding ``share`` is found, and none below ``share - 2N/(k+1)``.
+    ``rows`` is the estimate plus half the error bound, within ``N/(2(k+1))``
+    of the true count. Each task keeps at most ``k`` counters.
     """
     keyed = hes.select("meter_number").filter(F.col("meter_number").isNotNull())
-    total = F.broadcast(_total(keyed))
     schema = T.StructType([T.StructField("meter_number", T.StringType()), T.StructField("est", T.LongType())])
-    summaries = keyed.mapInPandas(_misra_gries(k), schema)
-    floor = F.col("_n") * F.lit(share) - F.col("_n") / F.lit(k + 1)
-    candidates = (
-        summaries.groupBy("meter_number")
-        .agg(F.sum("est").alias("est"))
-        .withColumn("_one", F.lit(1))
-        .join(total, "_one")
-        .filter(F.col("est") >= floor)
-        .select("meter_number")
-    )
-    exact = keyed.join(F.broadcast(candidates), "meter_number", "left_semi").groupBy("meter_number").agg(
-        F.count(F.lit(1)).alias("rows")
+    merged = keyed.mapInPandas(_misra_gries(k), schema).groupBy("meter_number").agg(F.sum("est").alias("est"))
+    total = F.broadcast(
+        merged.filter(F.col("meter_number").isNull()).select(F.col("est").alias("_n"), F.lit(1).alias("_one"))
     )
+    err = F.col("_n") / F.lit(k + 1)
     return (
-        exact.withColumn("_one", F.lit(1))
+        merged.filter(F.col("meter_number").isNotNull())
+        .withColumn("_one", F.lit(1))
         .join(total, "_one")
-        .filter(F.col("rows") >= F.col("_n") * F.lit(share))
-        .select("meter_number", "rows")
+        .filter(F.col("est") >= F.col("_n") * F.lit(share) - err)
+        .select("meter_number", F.round(F.col("est") + err / 2).cast("long").alias("rows"))
     )
 
 
@@ -131,10 +125,11 @@ def top_reporting_meters(hes: DataFrame, n: int = 10) -> DataFrame:
     keyed = hes.select("meter_number").filter(F.col("meter_number").isNotNull())
     per_meter = keyed.groupBy("meter_number").agg(F.count(F.lit(1)).alias("rows"))
     top = per_meter.orderBy(F.col("rows").desc(), F.col("meter_number").asc()).limit(n)
+    total = per_meter.agg(F.sum("rows").alias("_n")).withColumn("_one", F.lit(1))
     w = Window.orderBy(F.col("rows").desc(), F.col("meter_number").asc())
     return (
         top.withColumn("_one", F.lit(1))
-        .join(F.broadcast(_total(keyed)), "_one")
+        .join(F.broadcast(total), "_one")
         .select(
             F.row_number().over(w).cast("long").alias("rank"),
             "meter_number",

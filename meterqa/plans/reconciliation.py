@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterqa.operators.filters import filter_time_range
 from meterqa.rules import ValidationRules
 
 
@@ -35,34 +38,51 @@ def reconciliation(hes_counts: DataFrame, mdm_counts: DataFrame) -> DataFrame:
     )
 
 
-def hes_slots_missing_in_mdm(counted_hes: DataFrame, mdm: DataFrame) -> DataFrame:
+def hes_slots_missing_in_mdm(
+    counted_hes: DataFrame, mdm: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None
+) -> DataFrame:
     """Distinct counted HES readings with no MDM row of the same meter and time.
 
-    The MDM side is matched whatever its day label. Both sides are keyed on
+    The MDM side is matched whatever its day label. With the HES range given,
+    MDM rows are first limited to reading times inside it (the only ones that
+    can match), a filter that reaches the MDM scan. Both sides are keyed on
     (meter, time), so a meter with many readings spreads across tasks.
     """
     slots = counted_hes.select("read_date", "mtr_number", "meter_time").distinct()
-    stored = mdm.filter(F.col("lp_time").isNotNull() & F.col("mtr_number").isNotNull()).select(
-        "mtr_number", F.col("lp_time").alias("meter_time")
-    )
+    stored = mdm.filter(F.col("lp_time").isNotNull() & F.col("mtr_number").isNotNull())
+    if start is not None and end is not None:
+        stored = filter_time_range(stored, "lp_time", start, end)
+    stored = stored.select("mtr_number", F.col("lp_time").alias("meter_time"))
     return slots.join(stored, ["mtr_number", "meter_time"], "left_anti").select(
         "read_date", "mtr_number", "meter_time"
     )
 
 
 def mdm_slots_without_hes(counted_mdm: DataFrame, hes: DataFrame, rules: ValidationRules) -> DataFrame:
-    """Distinct counted MDM readings with no successful HES row of the same meter and time."""
+    """Distinct counted MDM readings with no successful HES row of the same meter and time.
+
+    The span of the MDM reading times is computed first (two scalars reach
+    the driver) and pushed into the HES scan as a time filter, so only HES
+    row groups that can match are read.
+    """
     slots = (
         counted_mdm.filter(F.col("lp_time").isNotNull())
         .select("read_date", "mtr_number", "lp_time")
         .distinct()
     )
+    lo, hi = slots.agg(F.min("lp_time"), F.max("lp_time")).first()
     good = hes.filter(
         (F.col("status") == F.lit(rules.success_status))
         & (F.col("status_message") == F.lit(rules.success_message))
         & F.col("meter_number").isNotNull()
         & F.col("meter_time").isNotNull()
-    ).select(F.col("meter_number").alias("mtr_number"), F.col("meter_time").alias("lp_time"))
+    )
+    if lo is not None:
+        good = good.filter(
+            (F.col("meter_time") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
+            & (F.col("meter_time") <= F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
+        )
+    good = good.select(F.col("meter_number").alias("mtr_number"), F.col("meter_time").alias("lp_time"))
     return slots.join(good, ["mtr_number", "lp_time"], "left_anti").select(
         "read_date", "mtr_number", "lp_time"
     )

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 
 from meterqa.jobs import audits
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, duckdb_rows
 
 
 def _hes(tables_dir):
@@ -22,20 +22,28 @@ def test_top_reporting_meters(spark, sf001, odd):
         assert_matches_sql(audits.top_reporting_meters(spark, d), audits.TOP_REPORTING_METERS_SQL, d)
 
 
-def test_heavy_hitters_exact(spark, sf001, odd):
+def _check_heavy_hitters(got, tables_dir):
+    _, rows = duckdb_rows(audits.HEAVY_HITTER_CANDIDATES_SQL, tables_dir)
+    exact = {r[0]: r[1] for r in rows}
+    n = rows[0][2] if rows else 0
+    assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert set(got) <= set(exact)
+    for key, est in got.items():
+        assert abs(est - exact[key]) <= 0.005 * n
+
+
+def test_heavy_hitters_within_bounds(spark, sf001, odd):
     for d in (sf001, odd):
-        assert_matches_sql(audits.approx_heavy_hitter_meters(spark, d), audits.APPROX_HEAVY_HITTER_METERS_SQL, d)
+        got = {r.meter_number: r.rows for r in audits.approx_heavy_hitter_meters(spark, d).collect()}
+        _check_heavy_hitters(got, d)
 
 
 def test_heavy_hitters_with_tiny_summaries(spark, sf001):
     from meterqa.plans.approx import heavy_hitter_meters
 
     hes = spark.read.parquet(os.path.join(sf001, "hes_readings.parquet")).repartition(16)
-    got = {r.meter_number: r.rows for r in heavy_hitter_meters(hes, 0.01, k=150).collect()}
-    df = _hes(sf001)
-    counts = df.meter_number.dropna().value_counts()
-    n = counts.sum()
-    assert set(got) == set(counts[counts >= 0.01 * n].index)
+    got = {r.meter_number: r.rows for r in heavy_hitter_meters(hes, 0.01, k=400).collect()}
+    _check_heavy_hitters(got, sf001)
 
 
 def test_daily_reporting_meters_within_error(spark, sf001, odd):
