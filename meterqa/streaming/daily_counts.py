@@ -12,7 +12,8 @@ the lateness allowance. The event-time clock is the arrival time; with
 both feeds in one query the clock is the slower feed's (Spark's ``min``
 watermark policy), so a day is emitted once both feeds have closed it.
 All meter-days of a day share one close time and are emitted in the same
-micro-batch, which lets a sink number a day's exceptions in one go.
+micro-batch, which lets a sink add up salted partial counts and number a
+day's exceptions in one go.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from meterqa.rules import ValidationRules
 
 LATENESS_DAYS = 2
 ARRIVAL_SLACK = "1 hour"
+STATE_SALTS = 4
 EPOCH = dt.date(1970, 1, 1)
 
 EVENT_COLUMNS = ("read_date", "mtr_number", "feed", "slot_us", "_arrival")
@@ -137,7 +139,7 @@ def _counter(lateness_days: int):
     )
 
     def count_meter_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        read_date, mtr_number = key
+        read_date, mtr_number = key[0], key[1]
         if state.hasTimedOut:
             hes, hes_seen, mdm, mdm_seen = state.get
             state.remove()
@@ -171,15 +173,28 @@ def _counter(lateness_days: int):
     return count_meter_day
 
 
-def closed_meter_days(events: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """``(read_date, mtr_number, hes_cnt, blp_cnt)`` of each meter-day once its day closes.
+def closed_meter_days(events: DataFrame, lateness_days: int = LATENESS_DAYS, salts: int = STATE_SALTS) -> DataFrame:
+    """Partial ``(read_date, mtr_number, hes_cnt, blp_cnt)`` rows once each day closes.
 
-    A count is null when its feed has no in-time row for the meter-day.
+    State is keyed by meter-day and a salt derived from the reading time, so
+    the rows of one hot meter-day spread over ``salts`` groups (and tasks).
+    Salted groups hold disjoint sets of times, so a meter-day's counts are
+    the sums of its groups; all groups of a day close in the same micro-batch,
+    where :func:`combine_closed` adds them up. A count is null when its feed
+    has no in-time row in the group.
     """
-    return events.groupBy("read_date", "mtr_number").applyInPandasWithState(
+    salted = events.withColumn("_salt", F.pmod(F.xxhash64("slot_us"), F.lit(salts)))
+    return salted.groupBy("read_date", "mtr_number", "_salt").applyInPandasWithState(
         _counter(lateness_days),
         CLOSED_SCHEMA,
         STATE_SCHEMA,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def combine_closed(batch: DataFrame) -> DataFrame:
+    """Sum one micro-batch's closed salted groups per meter-day (null when a feed never appeared)."""
+    return batch.groupBy("read_date", "mtr_number").agg(
+        F.sum("hes_cnt").cast("long").alias("hes_cnt"), F.sum("blp_cnt").cast("long").alias("blp_cnt")
+    )

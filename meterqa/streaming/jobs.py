@@ -12,12 +12,30 @@ from meterqa import schemas
 from meterqa.operators.filters import active_meters, filter_successful, filter_time_range, incomplete_condition
 from meterqa.rules import ValidationRules
 from meterqa.streaming import daily_counts as dc
-from meterqa.streaming.sinks import BATCH_COL, append_to_parquet, merge_batch_by_day
+from meterqa.streaming.sinks import BATCH_COL, append_to_parquet, merge_batch_by_day, run_available
 
 LATE_ALERT_HOURS = 24
 DEDUP_KEYS = ("meter_number", "meter_time", "status", "status_message")
 
 
+def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
+    """Replace this micro-batch's own output folder, so a replayed batch is written once."""
+    df.write.mode("overwrite").parquet(os.path.join(out, f"{BATCH_COL}={int(batch_id)}"))
+
+
+def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
+    """Rows written by per-batch sinks, without the batch column."""
+    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
+
+
+def _closed_counts_sink(out: str, column: str):
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        days = dc.combine_closed(batch)
+        _write_batch(days.filter(F.col(column).isNotNull()).select("read_date", "mtr_number", column), out, batch_id)
+
+    return emit
+
+
 def stream_hes_daily_counts(
     hes_stream: DataFrame,
     registry: DataFrame,
@@ -30,8 +48,7 @@ def stream_hes_daily_counts(
     """Append each closed day's HES counts per active meter to ``out``."""
     active = active_meters(registry, rules)
     closed = dc.closed_meter_days(dc.hes_events(hes_stream, active, start, end, rules))
-    rows = closed.filter(F.col("hes_cnt").isNotNull()).select("read_date", "mtr_number", "hes_cnt")
-    append_to_parquet(rows, out, checkpoint)
+    run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "hes_cnt")), checkpoint)
 
 
 def stream_mdm_daily_counts(
@@ -46,8 +63,7 @@ def stream_mdm_daily_counts(
     """Append each closed day's MDM counts per active meter to ``out``."""
     active = active_meters(registry, rules)
     closed = dc.closed_meter_days(dc.mdm_events(mdm_stream, active, start, end))
-    rows = closed.filter(F.col("blp_cnt").isNotNull()).select("read_date", "mtr_number", "blp_cnt")
-    append_to_parquet(rows, out, checkpoint)
+    run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "blp_cnt")), checkpoint)
 
 
 def stream_incomplete_meters(
@@ -73,23 +89,22 @@ def stream_incomplete_meters(
     closed = dc.closed_meter_days(events)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        listed = batch.filter(
+        days = dc.combine_closed(batch)
+        listed = days.filter(
             F.col("hes_cnt").isNotNull()
             & F.col("blp_cnt").isNotNull()
             & incomplete_condition(F.col("blp_cnt"), rules.complete_counts)
         )
         w = Window.partitionBy("read_date").orderBy("mtr_number")
         numbered = listed.select("read_date", "mtr_number", F.row_number().over(w).cast("long").alias("rn"))
-        numbered.write.mode("overwrite").parquet(os.path.join(out, f"{BATCH_COL}={int(batch_id)}"))
-
-    from meterqa.streaming.sinks import run_available
+        _write_batch(numbered, out, batch_id)
 
     run_available(closed.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
 
 
 def read_stream_exceptions(spark: SparkSession, out: str) -> DataFrame:
     """The exceptions a :func:`stream_incomplete_meters` run has stored."""
-    return spark.read.schema(schemas.EXCEPTIONS).parquet(out).select("read_date", "mtr_number", "rn")
+    return read_batches(spark, out, schemas.EXCEPTIONS)
 
 
 def stream_late_reading_alerts(hes_stream: DataFrame, out: str, checkpoint: str, hours: int = LATE_ALERT_HOURS) -> None:
@@ -126,8 +141,6 @@ def stream_dedup_hes_readings(hes_stream: DataFrame, out: str, checkpoint: str)
         )
         merge_batch_by_day(reduced, batch_id, partials, target, _dedup_consolidate)
 
-    from meterqa.streaming.sinks import run_available
-
     run_available(hes_stream.writeStream.foreachBatch(fold), checkpoint)
 
 
@@ -165,8 +178,6 @@ def stream_upsert_daily_counts(
         slots = counted.join(active, "mtr_number", "left_semi").distinct()
         merge_batch_by_day(slots, batch_id, partials, target, consolidate)
 
-    from meterqa.streaming.sinks import run_available
-
     run_available(hes_stream.writeStream.foreachBatch(fold), checkpoint)
 
 

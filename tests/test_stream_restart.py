@@ -50,7 +50,7 @@ def test_resume_from_checkpoint(spark, sf001, scratch_dir, kind):
     run()
     run()
     if kind == "hes_counts":
-        result, sql = spark.read.schema(schemas.HES_COUNTS).parquet(out), streams.STREAM_HES_DAILY_COUNTS_SQL
+        result, sql = sj.read_batches(spark, out, schemas.HES_COUNTS), streams.STREAM_HES_DAILY_COUNTS_SQL
     elif kind == "upsert":
         result, sql = sj.read_upserted_counts(spark, out), HES_DAILY_COUNTS_SQL
     else:
