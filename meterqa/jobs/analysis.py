@@ -75,6 +75,18 @@ FROM ({SPINE_SQL}) s, ({ACTIVE_KEYS_SQL}) a
 WHERE NOT EXISTS (SELECT 1 FROM ({HES_DAILY_COUNTS_SQL}) h WHERE h.read_date = s.read_date AND h.mtr_number = a.mtr_number)
 """
 
+METER_DAY_STATUS_SQL = f"""
+SELECT s.read_date, a.mtr_number, h.hes_cnt, m.blp_cnt,
+       CASE WHEN h.hes_cnt IS NOT NULL AND m.blp_cnt IS NOT NULL AND (m.blp_cnt < 48 OR m.blp_cnt BETWEEN 49 AND 95) THEN 'exception'
+            WHEN h.hes_cnt IS NOT NULL AND m.blp_cnt IS NOT NULL THEN 'complete'
+            WHEN h.hes_cnt IS NOT NULL THEN 'missing_in_mdm'
+            WHEN m.blp_cnt IS NOT NULL THEN 'mdm_only'
+            ELSE 'silent' END AS status
+FROM ({SPINE_SQL}) s CROSS JOIN ({ACTIVE_KEYS_SQL}) a
+LEFT JOIN ({HES_DAILY_COUNTS_SQL}) h ON h.read_date = s.read_date AND h.mtr_number = a.mtr_number
+LEFT JOIN ({MDM_DAILY_COUNTS_SQL}) m ON m.read_date = s.read_date AND m.mtr_number = a.mtr_number
+"""
+
 INCOMPLETE_STREAKS_SQL = f"""
 WITH e AS (SELECT read_date, mtr_number,
                   read_date - CAST(ROW_NUMBER() OVER (PARTITION BY mtr_number ORDER BY read_date) AS INTEGER) AS g
@@ -243,6 +255,12 @@ def silent_active_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.silent_active_meters(active, hes, std.START, std.END)
 
 
+def meter_day_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every active meter on every day: complete, exception, missing_in_mdm, mdm_only or silent."""
+    _, active, hes, mdm = _base(spark, tables_dir)
+    return trends.meter_day_status(active, hes, mdm, std.START, std.END, std.RULES)
+
+
 def incomplete_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive exception days per meter."""
     *_, exc = _with_exceptions(spark, tables_dir)

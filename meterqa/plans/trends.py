@@ -198,3 +198,39 @@ def exception_band_summary(
         "read_date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("below_48", "band_49_95", "missing_mdm")],
     )
+
+
+def meter_day_status(
+    active: DataFrame,
+    hes_counts: DataFrame,
+    mdm_counts: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    rules: ValidationRules,
+) -> DataFrame:
+    """Status of every active meter on every day of the range, with both counts.
+
+    ``exception`` and ``complete`` need both feeds; ``missing_in_mdm`` is HES
+    only, ``mdm_only`` MDM only and ``silent`` neither. Days are generated per
+    key (no keyless join) and the counts joined on (read_date, mtr_number).
+    """
+    from meterqa.operators.filters import incomplete_condition
+
+    lo, hi = as_date(start), as_date(end)
+    if lo > hi:
+        raise ValueError(f"start {lo} is after end {hi}")
+    grid = active.select(
+        F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("interval 1 day"))).alias("read_date"), "mtr_number"
+    )
+    joined = grid.join(hes_counts, ["read_date", "mtr_number"], "left").join(
+        mdm_counts, ["read_date", "mtr_number"], "left"
+    )
+    h, m = F.col("hes_cnt").isNotNull(), F.col("blp_cnt").isNotNull()
+    status = (
+        F.when(h & m & incomplete_condition(F.col("blp_cnt"), rules.complete_counts), F.lit("exception"))
+        .when(h & m, F.lit("complete"))
+        .when(h, F.lit("missing_in_mdm"))
+        .when(m, F.lit("mdm_only"))
+        .otherwise(F.lit("silent"))
+    )
+    return joined.select("read_date", "mtr_number", "hes_cnt", "blp_cnt", status.alias("status"))

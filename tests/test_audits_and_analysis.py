@@ -26,6 +26,7 @@ CASES = [
     (an.mdm_slots_without_hes, an.MDM_SLOTS_WITHOUT_HES_SQL),
     (an.exceptions_with_context, an.EXCEPTIONS_WITH_CONTEXT_SQL),
     (an.silent_active_meters, an.SILENT_ACTIVE_METERS_SQL),
+    (an.meter_day_status, an.METER_DAY_STATUS_SQL),
     (an.incomplete_streaks, an.INCOMPLETE_STREAKS_SQL),
     (an.top_meters_by_exception_days, an.TOP_METERS_BY_EXCEPTION_DAYS_SQL),
     (an.day_over_day_exception_changes, an.DAY_OVER_DAY_EXCEPTION_CHANGES_SQL),
