@@ -15,7 +15,7 @@ from meterqa.jobs.validation import (
     MDM_DAILY_COUNTS_SQL,
     SUCCESS_SQL,
 )
-from meterqa.operators.filters import active_meters
+from meterqa.operators.filters import active_keys, active_meters
 from meterqa.plans import cadence, reconciliation, trends
 from meterqa.plans import validation as v
 
@@ -204,10 +204,10 @@ FROM ({SPINE_SQL}) s LEFT JOIN d USING (read_date)
 
 def _base(spark: SparkSession, tables_dir: str):
     t = std.tables(spark, tables_dir)
-    active = active_meters(t.meter_master, std.RULES)
-    hes = v.hes_daily_counts(t.hes_readings, active, std.START, std.END, std.RULES)
-    mdm = v.mdm_daily_counts(t.mdm_readings, active, std.START, std.END)
-    return t, active, hes, mdm
+    keys = active_keys(t.meter_master, std.RULES)
+    hes = v.hes_daily_counts(t.hes_readings, keys, std.START, std.END, std.RULES)
+    mdm = v.mdm_daily_counts(t.mdm_readings, keys, std.START, std.END)
+    return t, active_meters(t.meter_master, std.RULES), hes, mdm
 
 
 def _with_exceptions(spark: SparkSession, tables_dir: str):
@@ -230,7 +230,7 @@ def hes_mdm_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hes_slots_missing_in_mdm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted HES readings that never reached MDM."""
     t = std.tables(spark, tables_dir)
-    active = active_meters(t.meter_master, std.RULES)
+    active = active_keys(t.meter_master, std.RULES)
     counted = v.successful_hes_readings(t.hes_readings, active, std.START, std.END, std.RULES)
     return reconciliation.hes_slots_missing_in_mdm(counted, t.mdm_readings, std.START, std.END)
 
@@ -238,7 +238,7 @@ def hes_slots_missing_in_mdm(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mdm_slots_without_hes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted MDM readings with no successful HES reading behind them."""
     t = std.tables(spark, tables_dir)
-    active = active_meters(t.meter_master, std.RULES)
+    active = active_keys(t.meter_master, std.RULES)
     counted = v.labelled_mdm_readings(t.mdm_readings, active, std.START, std.END)
     return reconciliation.mdm_slots_without_hes(counted, t.hes_readings, std.RULES)
 
@@ -311,7 +311,7 @@ def exception_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _counted(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = std.tables(spark, tables_dir)
-    active = active_meters(t.meter_master, std.RULES)
+    active = active_keys(t.meter_master, std.RULES)
     return v.successful_hes_readings(t.hes_readings, active, std.START, std.END, std.RULES)
 
 
@@ -328,7 +328,7 @@ def meter_comm_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals_after_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, readings that arrived after the nightly run and the meters they change."""
     t = std.tables(spark, tables_dir)
-    active = active_meters(t.meter_master, std.RULES)
+    active = active_keys(t.meter_master, std.RULES)
     counted = v.successful_hes_readings(
         t.hes_readings, active, std.START, std.END, std.RULES, keep=("received_at",)
     )
@@ -352,7 +352,7 @@ def _meter_grid(t, active, counted):
 
 def _slot_inputs(spark: SparkSession, tables_dir: str):
     t = std.tables(spark, tables_dir)
-    active = active_meters(t.meter_master, std.RULES)
+    active = active_keys(t.meter_master, std.RULES)
     counted = v.successful_hes_readings(t.hes_readings, active, std.START, std.END, std.RULES)
     hes = v.hes_daily_counts(t.hes_readings, active, std.START, std.END, std.RULES)
     mdm = v.mdm_daily_counts(t.mdm_readings, active, std.START, std.END)

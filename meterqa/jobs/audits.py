@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterqa.jobs import standard as std
 from meterqa.jobs.validation import ACTIVE_KEYS_SQL, COUNTED_HES_ROWS_SQL, IN_RANGE_SQL, SUCCESS_SQL
-from meterqa.operators.filters import active_meters as active_meters_plan
+from meterqa.operators.filters import active_keys
 from meterqa.operators.filters import filter_day_keys, filter_time_range
 from meterqa.plans import feeds, registry
 from meterqa.plans.validation import successful_hes_readings
@@ -265,7 +265,7 @@ def mdm_day_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def off_grid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active meters with counted readings off the quarter-hour grid."""
     t = _t(spark, tables_dir)
-    active = active_meters_plan(t.meter_master, std.RULES)
+    active = active_keys(t.meter_master, std.RULES)
     counted = successful_hes_readings(t.hes_readings, active, std.START, std.END, std.RULES)
     return feeds.off_grid_readings(counted)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterqa.jobs import standard as std
 from meterqa.operators import counts
+from meterqa.operators.filters import active_keys
 from meterqa.operators.filters import active_meters as active_meters_plan
 from meterqa.plans import validation as v
 
@@ -114,7 +115,7 @@ FROM d LEFT JOIN h USING (read_date) LEFT JOIN m USING (read_date) LEFT JOIN e U
 
 def _active(spark: SparkSession, tables_dir: str):
     t = std.tables(spark, tables_dir)
-    return t, active_meters_plan(t.meter_master, std.RULES)
+    return t, active_keys(t.meter_master, std.RULES)
 
 
 def active_meters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,15 @@ def active_condition(rules: ValidationRules) -> Column:
     )
 
 
+def active_keys(registry: DataFrame, rules: ValidationRules) -> DataFrame:
+    """Meter numbers of qualifying registry rows, repeats kept.
+
+    The build side of a semi-join: repeated keys there never multiply rows,
+    so no de-duplicating shuffle is spent on it.
+    """
+    return registry.filter(active_condition(rules) & F.col("mtr_number").isNotNull()).select("mtr_number")
+
+
 def active_meters(registry: DataFrame, rules: ValidationRules) -> DataFrame:
     """Distinct non-null meter numbers with at least one qualifying registry row.
 
@@ -32,11 +41,7 @@ def active_meters(registry: DataFrame, rules: ValidationRules) -> DataFrame:
     compared exactly; the result has one row per key, so joins on it never
     multiply rows.
     """
-    return (
-        registry.filter(active_condition(rules) & F.col("mtr_number").isNotNull())
-        .select("mtr_number")
-        .distinct()
-    )
+    return active_keys(registry, rules).distinct()
 
 
 def filter_time_range(

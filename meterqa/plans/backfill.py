@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meterqa import schemas
 from meterqa.functions.dates import as_date, date_spine, day_key, days_between
 from meterqa.operators.counts import run_summary
-from meterqa.operators.filters import active_meters
+from meterqa.operators.filters import active_keys
 from meterqa.operators.sinks import day_table_names, read_days, replace_days, route_by_day
 from meterqa.plans import validation as v
 from meterqa.rules import ValidationRules
@@ -70,7 +70,7 @@ def compute_outputs(
     days are kept (every output is day-local, so other days cannot affect
     them).
     """
-    active = active_meters(tables.meter_master, rules)
+    active = active_keys(tables.meter_master, rules)
     hes = v.hes_daily_counts(tables.hes_readings, active, start, end, rules)
     mdm = v.mdm_daily_counts(tables.mdm_readings, active, start, end)
     if days is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterqa import schemas
-from meterqa.operators.filters import active_meters, filter_successful, filter_time_range, incomplete_condition
+from meterqa.operators.filters import active_keys, filter_successful, filter_time_range, incomplete_condition
 from meterqa.rules import ValidationRules
 from meterqa.streaming import daily_counts as dc
 from meterqa.streaming.sinks import BATCH_COL, append_to_parquet, merge_batch_by_day, run_available
@@ -46,7 +46,7 @@ def stream_hes_daily_counts(
     checkpoint: str,
 ) -> None:
     """Append each closed day's HES counts per active meter to ``out``."""
-    active = active_meters(registry, rules)
+    active = active_keys(registry, rules)
     closed = dc.closed_meter_days(dc.hes_events(hes_stream, active, start, end, rules))
     run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "hes_cnt")), checkpoint)
 
@@ -61,7 +61,7 @@ def stream_mdm_daily_counts(
     checkpoint: str,
 ) -> None:
     """Append each closed day's MDM counts per active meter to ``out``."""
-    active = active_meters(registry, rules)
+    active = active_keys(registry, rules)
     closed = dc.closed_meter_days(dc.mdm_events(mdm_stream, active, start, end))
     run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "blp_cnt")), checkpoint)
 
@@ -82,7 +82,7 @@ def stream_incomplete_meters(
     exceptions per day gives the final ``rn``. Each batch writes its own
     partition, replaced if the batch is replayed.
     """
-    active = active_meters(registry, rules)
+    active = active_keys(registry, rules)
     events = dc.hes_events(hes_stream, active, start, end, rules).unionByName(
         dc.mdm_events(mdm_stream, active, start, end)
     )
@@ -166,7 +166,7 @@ def stream_upsert_daily_counts(
     """
     partials = os.path.join(out, "slots")
     target = os.path.join(out, "counts")
-    active = active_meters(registry, rules)
+    active = active_keys(registry, rules)
 
     def consolidate(slots: DataFrame) -> DataFrame:
         return slots.groupBy("read_date", "mtr_number").agg(F.count_distinct("meter_time").alias("hes_cnt"))
