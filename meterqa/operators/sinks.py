@@ -3,7 +3,9 @@
 Stored outputs are partitioned by ``read_date``. Replacing days uses dynamic
 partition overwrite, so days outside the request are never touched, and a
 requested day that has no new rows is overwritten with an empty file so stale
-rows cannot survive a rerun.
+rows cannot survive a rerun. Partitioned writes are rebalanced by day first
+(AQE splits large days and merges small ones), so each day gets a few
+evenly sized files instead of one file per task.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from meterqa.functions.dates import as_date, day_table_name
 
 def sink_append(df: DataFrame, target: str, partition_by: Iterable[str] = ()) -> None:
     """Append rows to a Parquet dataset."""
-    writer = df.write.mode("append")
     cols = list(partition_by)
+    writer = (df.hint("rebalance", *cols) if cols else df).write.mode("append")
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(target)
@@ -58,7 +60,8 @@ def replace_days(
         return []
     rows = df.filter(F.col(date_col).isin(wanted))
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", date_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(target)

@@ -42,6 +42,7 @@ def write_batch_partials(batch: DataFrame, partials: str, batch_id: int) -> None
     """Replace this batch's partials (one partition per touched day)."""
     (
         batch.withColumn(BATCH_COL, F.lit(int(batch_id)))
+        .hint("rebalance", "read_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("read_date", BATCH_COL)
@@ -79,7 +80,8 @@ def merge_batch_by_day(
     stored = read_partials(spark, partials, days)
     merged = consolidate(stored.drop(BATCH_COL))
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "read_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("read_date")
         .parquet(target)
