@@ -69,6 +69,33 @@ LEFT JOIN v USING (mtr_number)
 LEFT JOIN hes_vendors hv ON hv.vendor_id = v.vendor_id
 """
 
+EXCEPTION_CAUSES_SQL = f"""
+WITH e AS ({INCOMPLETE_METERS_SQL}),
+stored AS (SELECT mtr_number, lp_time, lp_date FROM mdm_readings
+           WHERE lp_time IS NOT NULL AND mtr_number IS NOT NULL
+             AND lp_time >= TIMESTAMP '{std.START} 00:00:00' AND lp_time < TIMESTAMP '{std.END}' + INTERVAL 1 DAY),
+lost AS (
+  SELECT c.read_date, c.mtr_number, COUNT(DISTINCT c.meter_time) AS n
+  FROM ({COUNTED_HES_ROWS_SQL}) c JOIN e USING (read_date, mtr_number)
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.mtr_number = c.mtr_number AND s.lp_time = c.meter_time)
+  GROUP BY 1, 2),
+own AS (
+  SELECT CAST(s.lp_time AS DATE) AS read_date, s.mtr_number, s.lp_time,
+         BOOL_OR(COALESCE(s.lp_date = strftime(CAST(s.lp_time AS DATE), '%Y%m%d'), false)) AS own_label
+  FROM stored s GROUP BY 1, 2, 3),
+elsewhere AS (
+  SELECT o.read_date, o.mtr_number, COUNT(*) AS n FROM own o JOIN e USING (read_date, mtr_number)
+  WHERE NOT o.own_label GROUP BY 1, 2)
+SELECT e.read_date, e.mtr_number, h.hes_cnt, m.blp_cnt,
+       COALESCE(l.n, 0)::BIGINT AS lost_in_transfer, COALESCE(x.n, 0)::BIGINT AS filed_elsewhere,
+       CASE WHEN COALESCE(x.n, 0) > 0 AND COALESCE(x.n, 0) >= COALESCE(l.n, 0) THEN 'filed_under_other_day'
+            WHEN COALESCE(l.n, 0) > 0 THEN 'lost_in_transfer' ELSE 'not_read' END AS cause
+FROM e JOIN ({HES_DAILY_COUNTS_SQL}) h USING (read_date, mtr_number)
+JOIN ({MDM_DAILY_COUNTS_SQL}) m USING (read_date, mtr_number)
+LEFT JOIN lost l USING (read_date, mtr_number)
+LEFT JOIN elsewhere x USING (read_date, mtr_number)
+"""
+
 SILENT_ACTIVE_METERS_SQL = f"""
 SELECT s.read_date, a.mtr_number
 FROM ({SPINE_SQL}) s, ({ACTIVE_KEYS_SQL}) a
@@ -249,6 +276,14 @@ def exceptions_with_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation.exceptions_with_context(exc, hes, mdm, t.meter_master, t.hes_vendors, std.RULES)
 
 
+def exception_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exception with readings lost in transfer, readings filed under other days, and the dominant cause."""
+    t, _, hes, mdm, exc = _with_exceptions(spark, tables_dir)
+    keys = active_keys(t.meter_master, std.RULES)
+    counted = v.successful_hes_readings(t.hes_readings, keys, std.START, std.END, std.RULES)
+    return reconciliation.exception_causes(exc, hes, mdm, counted, t.mdm_readings, std.START, std.END)
+
+
 def silent_active_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active meters with no successful HES reading, per day."""
     _, active, hes, _ = _base(spark, tables_dir)

@@ -130,3 +130,78 @@ def exceptions_with_context(
             "vendor_code",
         )
     )
+
+
+def exception_causes(
+    exceptions: DataFrame,
+    hes_counts: DataFrame,
+    mdm_counts: DataFrame,
+    counted_hes: DataFrame,
+    mdm: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+) -> DataFrame:
+    """Why each exception's stored day is short.
+
+    * ``lost_in_transfer``: distinct successful HES times of the meter-day
+      with no MDM row of that meter and time under any label;
+    * ``filed_elsewhere``: distinct MDM times falling on the day but stored
+      only under other labels (shifted, reformatted or broken ones);
+    * ``cause``: ``filed_under_other_day`` when filing explains at least as
+      much as loss, ``lost_in_transfer`` when readings were lost, else
+      ``not_read`` (the head-end itself holds too few readings).
+
+    Every step is keyed on (day, meter) or (meter, time); only the exception
+    meter-days are looked at.
+    """
+    from meterqa.functions.dates import format_day_key
+
+    keys = exceptions.select("read_date", "mtr_number")
+    stored = filter_time_range(
+        mdm.filter(F.col("lp_time").isNotNull() & F.col("mtr_number").isNotNull()), "lp_time", start, end
+    )
+    hes_slots = counted_hes.select("read_date", "mtr_number", "meter_time").distinct().join(
+        keys, ["read_date", "mtr_number"], "left_semi"
+    )
+    lost = (
+        hes_slots.join(
+            stored.select("mtr_number", F.col("lp_time").alias("meter_time")), ["mtr_number", "meter_time"], "left_anti"
+        )
+        .groupBy("read_date", "mtr_number")
+        .agg(F.count(F.lit(1)).alias("lost_in_transfer"))
+    )
+    day = F.to_date("lp_time")
+    elsewhere = (
+        stored.select(
+            day.alias("read_date"),
+            "mtr_number",
+            "lp_time",
+            F.coalesce(F.col("lp_date") == format_day_key(day), F.lit(False)).alias("_own_label"),
+        )
+        .join(keys, ["read_date", "mtr_number"], "left_semi")
+        .groupBy("read_date", "mtr_number", "lp_time")
+        .agg(F.max("_own_label").alias("_own_label"))
+        .filter(~F.col("_own_label"))
+        .groupBy("read_date", "mtr_number")
+        .agg(F.count(F.lit(1)).alias("filed_elsewhere"))
+    )
+    out = (
+        exceptions.join(hes_counts, ["read_date", "mtr_number"], "inner")
+        .join(mdm_counts, ["read_date", "mtr_number"], "inner")
+        .join(lost, ["read_date", "mtr_number"], "left")
+        .join(elsewhere, ["read_date", "mtr_number"], "left")
+        .select(
+            "read_date",
+            "mtr_number",
+            "hes_cnt",
+            "blp_cnt",
+            F.coalesce(F.col("lost_in_transfer"), F.lit(0)).cast("long").alias("lost_in_transfer"),
+            F.coalesce(F.col("filed_elsewhere"), F.lit(0)).cast("long").alias("filed_elsewhere"),
+        )
+    )
+    cause = (
+        F.when((F.col("filed_elsewhere") > 0) & (F.col("filed_elsewhere") >= F.col("lost_in_transfer")), F.lit("filed_under_other_day"))
+        .when(F.col("lost_in_transfer") > 0, F.lit("lost_in_transfer"))
+        .otherwise(F.lit("not_read"))
+    )
+    return out.withColumn("cause", cause)

@@ -25,6 +25,7 @@ CASES = [
     (an.hes_slots_missing_in_mdm, an.HES_SLOTS_MISSING_IN_MDM_SQL),
     (an.mdm_slots_without_hes, an.MDM_SLOTS_WITHOUT_HES_SQL),
     (an.exceptions_with_context, an.EXCEPTIONS_WITH_CONTEXT_SQL),
+    (an.exception_causes, an.EXCEPTION_CAUSES_SQL),
     (an.silent_active_meters, an.SILENT_ACTIVE_METERS_SQL),
     (an.meter_day_status, an.METER_DAY_STATUS_SQL),
     (an.incomplete_streaks, an.INCOMPLETE_STREAKS_SQL),
