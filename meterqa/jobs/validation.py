@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterqa.jobs import standard as std
-from meterqa.operators import counts
 from meterqa.operators.filters import active_keys
 from meterqa.operators.filters import active_meters as active_meters_plan
 from meterqa.plans import validation as v
@@ -177,5 +176,4 @@ def incomplete_meters_one_day(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the three outputs per day, zero days included."""
     _, _, hes, mdm = _counts(spark, tables_dir)
-    exc = v.incomplete_meters(hes, mdm, std.RULES)
-    return counts.run_summary(spark, std.START, std.END, hes, mdm, exc)
+    return v.summary_from_counts(spark, std.START, std.END, hes, mdm, std.RULES)

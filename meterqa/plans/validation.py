@@ -107,3 +107,34 @@ def incomplete_meters(hes_counts: DataFrame, mdm_counts: DataFrame, rules: Valid
     incomplete = incomplete_mdm_counts(mdm_counts, rules)
     listed = semi_join_incomplete(hes_counts.select("read_date", "mtr_number"), incomplete)
     return number_rows_per_day(listed).select("read_date", "mtr_number", "rn")
+
+
+def summary_from_counts(
+    spark, start: dt.date | str, end: dt.date | str, hes_counts: DataFrame, mdm_counts: DataFrame, rules: ValidationRules
+) -> DataFrame:
+    """Run summary straight from the two counts: one join, each feed scanned once.
+
+    A meter-day counts as an exception when both counts have it and its MDM
+    count is incomplete, which is exactly when the exception list has a row
+    for it; the numbering does not change how many rows a day has.
+    """
+    from meterqa.functions.dates import date_spine
+    from meterqa.operators.filters import incomplete_condition
+
+    both = hes_counts.select("read_date", "mtr_number", F.lit(1).alias("_h")).join(
+        mdm_counts.select("read_date", "mtr_number", "blp_cnt", F.lit(1).alias("_m")),
+        ["read_date", "mtr_number"],
+        "full_outer",
+    )
+    listed = F.col("_h").isNotNull() & F.col("_m").isNotNull() & incomplete_condition(
+        F.col("blp_cnt"), rules.complete_counts
+    )
+    per_day = both.groupBy("read_date").agg(
+        F.count("_h").alias("hes_rows"),
+        F.count("_m").alias("mdm_rows"),
+        F.count(F.when(listed, F.lit(1))).alias("exception_rows"),
+    )
+    return date_spine(spark, start, end).join(per_day, "read_date", "left").select(
+        "read_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("hes_rows", "mdm_rows", "exception_rows")],
+    )
