@@ -20,58 +20,68 @@ from pyspark.sql import functions as F
 from meterqa.functions.dates import as_date, ntz_seconds_between
 from meterqa.plans.feeds import off_grid_condition
 
-NEXT_DAY_FEATURES = (
-    "prior_days",
-    "prior_exception_rate",
-    "prev_listed",
-    "prev_reported",
-    "prev_hes_cnt",
-    "prev_blp_cnt",
-    "prev_mdm_missing",
-    "prior_mean_blp",
-    "days_since_exception",
-)
-
-
-def next_day_features(hes_counts: DataFrame, mdm_counts: DataFrame, exceptions: DataFrame) -> DataFrame:
+NEXT_DAY_FEATURES = ("smoothed_rate", "prev_listed", "recent_rate", "peer_rate")
+
+# Prior of the exception rate: one listed day in four, weighted as four days.
+PRIOR_LISTED, PRIOR_DAYS = 1.0, 4.0
+
+
+def next_day_features(
+    hes_counts: DataFrame, exceptions: DataFrame, meter_peers: DataFrame
+) -> DataFrame:
     """Per HES meter-day: its label and features drawn only from earlier days.
 
-    ``label`` is 1 when the meter-day is on the exception list. Every feature
-    of day d looks at days before d only.
+    ``label`` is 1 when the meter-day is on the exception list. Features of
+    day d use days before d only: the meter's smoothed share of listed days,
+    whether it was listed the day before, its share over the last seven
+    days, and the smoothed share of its peer group (``meter_peers`` maps a
+    meter to a peer key, such as its head-end vendor).
     """
     days = (
-        hes_counts.join(mdm_counts, ["read_date", "mtr_number"], "left")
+        hes_counts.select("read_date", "mtr_number")
         .join(exceptions.select("read_date", "mtr_number").withColumn("_listed", F.lit(1)), ["read_date", "mtr_number"], "left")
+        .join(meter_peers, "mtr_number", "left")
         .select(
             "read_date",
             "mtr_number",
-            F.col("hes_cnt").cast("double").alias("hes_cnt"),
-            F.col("blp_cnt").cast("double").alias("blp_cnt"),
+            F.coalesce(F.col("peer").cast("string"), F.lit("")).alias("peer"),
             F.coalesce(F.col("_listed"), F.lit(0)).cast("double").alias("label"),
             F.unix_date("read_date").alias("_day"),
         )
     )
     by_meter = Window.partitionBy("mtr_number").orderBy("_day")
     before = by_meter.rangeBetween(Window.unboundedPreceding, -1)
-    yesterday = by_meter.rangeBetween(-1, -1)
     prior_days = F.count(F.lit(1)).over(before)
-    prior_listed = F.sum("label").over(before)
-    last_listed = F.max(F.when(F.col("label") > 0, F.col("_day"))).over(before)
-    return days.select(
+    prior_listed = F.coalesce(F.sum("label").over(before), F.lit(0.0))
+    peer_days = days.groupBy("peer", "_day").agg(F.sum("label").alias("_pl"), F.count(F.lit(1)).alias("_pn"))
+    peer_before = Window.partitionBy("peer").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    peer_rate = peer_days.select(
+        "peer",
+        "_day",
+        (
+            (F.coalesce(F.sum("_pl").over(peer_before), F.lit(0.0)) + F.lit(PRIOR_LISTED))
+            / (F.coalesce(F.sum("_pn").over(peer_before), F.lit(0.0)) + F.lit(PRIOR_DAYS))
+        ).alias("peer_rate"),
+    )
+    return days.join(peer_rate, ["peer", "_day"], "left").select(
         "read_date",
         "mtr_number",
         "label",
-        prior_days.cast("double").alias("prior_days"),
-        F.coalesce(prior_listed / prior_days, F.lit(0.0)).alias("prior_exception_rate"),
-        F.coalesce(F.max("label").over(yesterday), F.lit(0.0)).alias("prev_listed"),
-        (F.count(F.lit(1)).over(yesterday) > 0).cast("double").alias("prev_reported"),
-        F.coalesce(F.max("hes_cnt").over(yesterday), F.lit(0.0)).alias("prev_hes_cnt"),
-        F.coalesce(F.max("blp_cnt").over(yesterday), F.lit(0.0)).alias("prev_blp_cnt"),
-        ((F.count(F.lit(1)).over(yesterday) > 0) & (F.count("blp_cnt").over(yesterday) == 0)).cast("double").alias("prev_mdm_missing"),
-        F.coalesce(F.avg("blp_cnt").over(before), F.lit(0.0)).alias("prior_mean_blp"),
-        F.least(F.coalesce((F.col("_day") - last_listed).cast("double"), F.lit(60.0)), F.lit(60.0)).alias(
-            "days_since_exception"
+        ((prior_listed + F.lit(PRIOR_LISTED)) / (prior_days + F.lit(PRIOR_DAYS))).alias("smoothed_rate"),
+        F.coalesce(F.max("label").over(by_meter.rangeBetween(-1, -1)), F.lit(0.0)).alias("prev_listed"),
+        F.coalesce(F.avg("label").over(by_meter.rangeBetween(-7, -1)), F.lit(PRIOR_LISTED / PRIOR_DAYS)).alias(
+            "recent_rate"
         ),
+        "peer_rate",
+    )
+
+
+def meter_vendor_peers(registry: DataFrame) -> DataFrame:
+    """Each registered meter's peer key: the smallest vendor id among its registry rows."""
+    return (
+        registry.filter(F.col("mtr_number").isNotNull())
+        .groupBy("mtr_number")
+        .agg(F.min("vendor_id").alias("peer"))
     )
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -29,9 +30,15 @@ def _labels(tables_dir):
     return {(r[0], r[1]): int((r[0], r[1]) in listed) for r in hes}
 
 
-def test_next_day_scores_rank_exceptions(spark, sf001):
-    labels = _labels(sf001)
-    rows = models.predict_next_day_exception(spark, sf001).collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_next_day_scores_rank_exceptions(spark, scale):
+    import os
+
+    from tests.conftest import data_root
+
+    tables_dir = os.path.join(data_root(), scale)
+    labels = _labels(tables_dir)
+    rows = models.predict_next_day_exception(spark, tables_dir).collect()
     expected_keys = {k for k in labels if models.SCORE_START <= k[0] <= models.SCORE_END}
     assert {(r.read_date, r.mtr_number) for r in rows} == expected_keys
     assert all(0.0 <= r.score <= 1.0 for r in rows)
@@ -42,18 +49,21 @@ def test_next_day_scores_rank_exceptions(spark, sf001):
 def test_features_use_only_earlier_days(spark):
     # Made-up meter-days: the features of a day must not change when later days change.
     days = [dt.date(2024, 2, 12) + dt.timedelta(days=i) for i in range(6)]
-    hes = spark.createDataFrame([(d, "M1", 48) for d in days], "read_date date, mtr_number string, hes_cnt long")
-    mdm = spark.createDataFrame([(d, "M1", 40 + i) for i, d in enumerate(days)], "read_date date, mtr_number string, blp_cnt long")
+    hes = spark.createDataFrame([(d, m, 48) for d in days for m in ("M1", "M2")], "read_date date, mtr_number string, hes_cnt long")
+    peers = spark.createDataFrame([("M1", 7), ("M2", 7)], "mtr_number string, peer int")
     exc1 = spark.createDataFrame([(days[1], "M1", 1)], "read_date date, mtr_number string, rn long")
-    exc2 = spark.createDataFrame([(days[1], "M1", 1), (days[4], "M1", 1)], "read_date date, mtr_number string, rn long")
-    f1 = {r.read_date: r for r in scoring.next_day_features(hes, mdm, exc1).collect()}
-    f2 = {r.read_date: r for r in scoring.next_day_features(hes, mdm, exc2).collect()}
+    exc2 = spark.createDataFrame([(days[1], "M1", 1), (days[4], "M1", 1), (days[4], "M2", 1)], "read_date date, mtr_number string, rn long")
+    f1 = {(r.read_date, r.mtr_number): r for r in scoring.next_day_features(hes, exc1, peers).collect()}
+    f2 = {(r.read_date, r.mtr_number): r for r in scoring.next_day_features(hes, exc2, peers).collect()}
     for d in days[:5]:
-        a, b = f1[d].asDict(), f2[d].asDict()
-        a.pop("label"), b.pop("label")
-        assert a == b
-    assert f1[days[2]].prev_listed == 1.0 and f1[days[2]].prior_exception_rate == 0.5
-    assert f1[days[0]].prior_days == 0.0
+        for m in ("M1", "M2"):
+            a, b = f1[(d, m)].asDict(), f2[(d, m)].asDict()
+            a.pop("label"), b.pop("label")
+            assert a == b
+    r = f1[(days[2], "M1")]
+    assert r.prev_listed == 1.0 and r.smoothed_rate == (1 + 1) / (2 + 4) and r.recent_rate == 0.5
+    assert r.peer_rate == (1 + 1) / (4 + 4)
+    assert f1[(days[0], "M1")].smoothed_rate == 0.25 and f1[(days[0], "M1")].peer_rate == 0.25
 
 
 def test_clusters_cover_reporting_meters(spark, sf001):
