@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from meterqa.functions.dates import day_keys
 from meterqa.jobs import standard as std
-from meterqa.jobs.validation import ACTIVE_KEYS_SQL, COUNTED_HES_ROWS_SQL, IN_RANGE_SQL, SUCCESS_SQL
-from meterqa.operators.filters import active_keys
-from meterqa.operators.filters import filter_day_keys, filter_time_range
-from meterqa.plans import feeds, registry
+from meterqa.jobs.validation import COUNTED_HES_ROWS_SQL, IN_RANGE_SQL, SUCCESS_SQL
+from meterqa.operators.filters import active_keys, filter_day_keys, filter_time_range
+from meterqa.plans import approx, feeds, registry
 from meterqa.plans.validation import successful_hes_readings
-from meterqa.functions.dates import day_keys
 
 E = std.SMART_ENTRY_TYPE
 ACTIVE_ROW_SQL = f"(record_status = 1 AND mtr_installed_date IS NOT NULL AND mtr_entry_type = '{E}')"
@@ -317,27 +315,19 @@ GROUP BY 1 HAVING COUNT(*) >= 0.005 * (SELECT COUNT(*) FROM hes_readings WHERE m
 
 def top_reporting_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten meter numbers with the most head-end rows."""
-    from meterqa.plans import approx
-
     return approx.top_reporting_meters(_t(spark, tables_dir).hes_readings, 10)
 
 
 def approx_heavy_hitter_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meter numbers holding at least 1% of head-end rows, from one pass with bounded summaries."""
-    from meterqa.plans import approx
-
     return approx.heavy_hitter_meters(_t(spark, tables_dir).hes_readings, 0.01)
 
 
 def approx_daily_reporting_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct meter numbers heard per day."""
-    from meterqa.plans import approx
-
     return approx.approx_daily_reporting_meters(_t(spark, tables_dir).hes_readings, std.START, std.END)
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, p90 and p99 arrival lag per day."""
-    from meterqa.plans import approx
-
     return approx.approx_arrival_lag_quantiles(_t(spark, tables_dir).hes_readings, std.START, std.END, std.RULES)

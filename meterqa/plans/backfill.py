@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterqa import schemas
-from meterqa.functions.dates import as_date, date_spine, day_key, days_between
+from meterqa.functions.dates import date_spine, day_key, days_between
 from meterqa.operators.counts import run_summary
 from meterqa.operators.filters import active_keys
 from meterqa.operators.sinks import day_table_names, read_days, replace_days, route_by_day

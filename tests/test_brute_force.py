@@ -7,7 +7,6 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import functions as F
 
-from meterqa import schemas
 from meterqa.jobs import analysis, audits
 from meterqa.plans import cadence
 from tests.oracle import normalise
