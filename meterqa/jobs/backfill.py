@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterqa.jobs import standard as std
 from meterqa.jobs.audits import HES_FEED_QUALITY_REPORT_SQL, MDM_FEED_QUALITY_REPORT_SQL, hes_quality_tagged, mdm_quality_tagged
-from meterqa.jobs.validation import RUN_SUMMARY_SQL
+from meterqa.jobs.validation import HES_DAILY_COUNTS_SQL, INCOMPLETE_METERS_SQL, MDM_DAILY_COUNTS_SQL, RUN_SUMMARY_SQL
 from meterqa.plans import backfill as b
 
 ONE_DAY = dt.date(2024, 2, 29)
@@ -26,6 +26,22 @@ VALIDATE_RANGE_SQL = RUN_SUMMARY_SQL
 
 VALIDATE_DAY_SQL = f"SELECT * FROM ({RUN_SUMMARY_SQL}) s WHERE read_date = DATE '{ONE_DAY}'"
 
+_DAY_TABLES_RANGE = f"""SELECT CAST(d AS DATE) AS read_date
+FROM range(DATE '{DAY_TABLES_START}', DATE '{DAY_TABLES_END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"""
+
+VALIDATE_RANGE_DAY_TABLES_SQL = f"""
+WITH d AS ({_DAY_TABLES_RANGE}),
+h AS (SELECT read_date, COUNT(*) AS n FROM ({HES_DAILY_COUNTS_SQL}) x GROUP BY 1),
+m AS (SELECT read_date, COUNT(*) AS n FROM ({MDM_DAILY_COUNTS_SQL}) x GROUP BY 1),
+e AS (SELECT read_date, COUNT(*) AS n FROM ({INCOMPLETE_METERS_SQL}) x GROUP BY 1)
+SELECT 'day' || day(d.read_date) || '_hes_blp' AS table_name, d.read_date, COALESCE(h.n, 0)::BIGINT AS rows
+FROM d LEFT JOIN h USING (read_date)
+UNION ALL
+SELECT 'day' || day(d.read_date) || '_mdm_blp', d.read_date, COALESCE(m.n, 0)::BIGINT FROM d LEFT JOIN m USING (read_date)
+UNION ALL
+SELECT 'blp_day' || day(d.read_date), d.read_date, COALESCE(e.n, 0)::BIGINT FROM d LEFT JOIN e USING (read_date)
+"""
+
 HES_FEED_QUALITY_SQL = HES_FEED_QUALITY_REPORT_SQL
 MDM_FEED_QUALITY_SQL = MDM_FEED_QUALITY_REPORT_SQL
 

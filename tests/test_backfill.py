@@ -78,6 +78,7 @@ def test_start_after_end_writes_nothing(spark, sf0001, scratch_dir):
 def test_day_tables(spark, sf001, scratch_dir):
     root = os.path.join(scratch_dir, "tables")
     out = jobs.validate_range_day_tables(spark, sf001, root)
+    assert_matches_sql(out, jobs.VALIDATE_RANGE_DAY_TABLES_SQL, sf001)
     rows = out.collect()
     assert len(rows) == 84
     assert len({r.table_name for r in rows}) == 84
