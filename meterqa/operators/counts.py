@@ -82,24 +82,45 @@ def run_summary(
     )
 
 
-def number_rows(df: DataFrame, order_col: str = "mtr_number", name: str = "rn") -> DataFrame:
-    """Number all rows from 1 in ascending binary order of ``order_col``.
-
-    A global window runs in one task; use it only on a filtered, small result
-    such as one day's exceptions.
-    """
-    w = Window.orderBy(F.col(order_col).asc())
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
-
-
 def number_rows_per_day(
-    df: DataFrame, order_col: str = "mtr_number", day_col: str = "read_date", name: str = "rn"
+    df: DataFrame,
+    order_col: str = "mtr_number",
+    day_col: str = "read_date",
+    name: str = "rn",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Number each day's rows from 1 in ascending binary order, restarting per day.
 
     String order in Spark compares UTF-8 bytes, which equals Unicode code-point
-    order. Each day is sorted in its own task, so number only after filtering
-    down to exceptions.
+    order. The work is spread even when one day holds most rows: rows are
+    range-partitioned on (day, key) and sorted within partitions, so
+    ``monotonically_increasing_id`` gives each row its position in its
+    partition; a row's number is its position after the day's first row in
+    that partition, plus the day's rows in earlier partitions. The offsets
+    table has at most partitions x days rows and is broadcast. Keys must be
+    unique per day (ties would be numbered arbitrarily).
     """
-    w = Window.partitionBy(day_col).orderBy(F.col(order_col).asc())
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (
+        df.repartitionByRange(n, F.col(day_col).asc(), F.col(order_col).asc())
+        .sortWithinPartitions(day_col, order_col)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    per_part = tagged.groupBy("_part", day_col).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(day_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_part", day_col, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    joined = tagged.join(F.broadcast(offsets), ["_part", day_col], "inner")
+    number = F.col("_pos") - F.col("_first") + F.lit(1) + F.col("_offset")
+    return joined.select(*df.columns, number.cast("long").alias(name))
+
+
+def number_rows(df: DataFrame, order_col: str = "mtr_number", name: str = "rn", partitions: int | None = None) -> DataFrame:
+    """Number all rows from 1 in ascending binary order of ``order_col``, spread over tasks."""
+    tagged = df.withColumn("_all", F.lit(0))
+    return number_rows_per_day(tagged, order_col, "_all", name, partitions).drop("_all")

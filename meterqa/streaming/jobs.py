@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterqa import schemas
+from meterqa.operators.counts import number_rows_per_day
 from meterqa.operators.filters import active_keys, filter_successful, filter_time_range, incomplete_condition
 from meterqa.rules import ValidationRules
 from meterqa.streaming import daily_counts as dc
@@ -95,8 +96,7 @@ def stream_incomplete_meters(
             & F.col("blp_cnt").isNotNull()
             & incomplete_condition(F.col("blp_cnt"), rules.complete_counts)
         )
-        w = Window.partitionBy("read_date").orderBy("mtr_number")
-        numbered = listed.select("read_date", "mtr_number", F.row_number().over(w).cast("long").alias("rn"))
+        numbered = number_rows_per_day(listed.select("read_date", "mtr_number"))
         _write_batch(numbered, out, batch_id)
 
     run_available(closed.writeStream.outputMode("append").foreachBatch(emit), checkpoint)

@@ -137,3 +137,22 @@ def test_generic_sinks(spark, scratch_dir):
     assert spark.read.parquet(whole).count() == 1
     with pytest.raises(ValueError):
         sinks.day_table_names([dt.date(2024, 2, 12), dt.date(2024, 3, 12)], "blp_day{n}")
+
+
+def test_numbering_spreads_a_hot_day(spark):
+    import random
+
+    rng = random.Random(5)
+    keys = [f"K{rng.randrange(10**8):08d}" for _ in range(6000)]
+    keys = sorted(set(keys))
+    rows = [(D2 if i % 5 else D1, k) for i, k in enumerate(keys)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "read_date date, mtr_number string").repartition(11)
+    got = {(r.read_date, r.mtr_number): r.rn for r in counts.number_rows_per_day(df, partitions=7).collect()}
+    expected = {}
+    for day in (D1, D2):
+        for i, k in enumerate(sorted(k for d, k in rows if d == day), start=1):
+            expected[(day, k)] = i
+    assert got == expected
+    whole = {r.mtr_number: r.rn for r in counts.number_rows(df.select("mtr_number"), partitions=5).collect()}
+    assert whole == {k: i for i, k in enumerate(sorted(k for _, k in rows), start=1)}

@@ -80,6 +80,7 @@ def test_filters_reach_the_scan_and_no_python(spark, sf001):
     for df in (hes, mdm, exc):
         p = _plan(df)
         assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+        assert "MapInPandas" not in p and "PythonMapInArrow" not in p
 
 
 def test_each_feed_scanned_once_per_output(spark, sf001):
