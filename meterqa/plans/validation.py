@@ -101,8 +101,8 @@ def incomplete_meters(hes_counts: DataFrame, mdm_counts: DataFrame, rules: Valid
     """``(read_date, mtr_number, rn)``: the exception list.
 
     Meter-days in both counts whose MDM count is incomplete, numbered per day
-    from 1 in binary meter order. The numbering runs after the filter, so each
-    day's sort holds only that day's exceptions.
+    from 1 in binary meter order. The numbering runs after the filter and is
+    spread over range partitions, so no day is sorted in a single task.
     """
     incomplete = incomplete_mdm_counts(mdm_counts, rules)
     listed = semi_join_incomplete(hes_counts.select("read_date", "mtr_number"), incomplete)
