@@ -331,3 +331,9 @@ def approx_daily_reporting_meters(spark: SparkSession, tables_dir: str) -> DataF
 def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, p90 and p99 arrival lag per day."""
     return approx.approx_arrival_lag_quantiles(_t(spark, tables_dir).hes_readings, std.START, std.END, std.RULES)
+
+
+def vendor_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and day, successful rows and estimated p50, p90 and p99 arrival lag."""
+    t = _t(spark, tables_dir)
+    return approx.vendor_lateness_profile(t.hes_readings, t.meter_master, t.hes_vendors, std.START, std.END, std.RULES)

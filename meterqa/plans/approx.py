@@ -137,3 +137,48 @@ def top_reporting_meters(hes: DataFrame, n: int = 10) -> DataFrame:
             (F.col("rows") / F.col("_n")).cast("double").alias("share"),
         )
     )
+
+
+def vendor_lateness_profile(
+    hes: DataFrame,
+    registry: DataFrame,
+    vendors: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    rules: ValidationRules,
+    accuracy: int = QUANTILE_ACCURACY,
+) -> DataFrame:
+    """Per head-end vendor and day: successful rows and approximate p50/p90/p99 arrival lag.
+
+    A meter belongs to the vendor of the smallest vendor id on its registry
+    rows; meters outside the registry or with an unknown vendor fall under a
+    null vendor code. Quantile summaries merge across tasks, so one vendor
+    holding most rows does not concentrate the work.
+    """
+    known = F.broadcast(vendors.select("vendor_id", "vendor_code").dropDuplicates(["vendor_id"]))
+    meter_vendor = (
+        registry.filter(F.col("mtr_number").isNotNull())
+        .groupBy("mtr_number")
+        .agg(F.min("vendor_id").alias("vendor_id"))
+        .join(known, "vendor_id", "left")
+        .select(F.col("mtr_number").alias("meter_number"), "vendor_code")
+    )
+    rows = filter_successful(filter_time_range(hes, "meter_time", start, end), rules).select(
+        "meter_number",
+        F.to_date("meter_time").alias("read_date"),
+        ntz_seconds_between("meter_time", "received_at").alias("lag"),
+    )
+    q = F.percentile_approx("lag", list(QUANTILES), accuracy)
+    return (
+        rows.join(meter_vendor, "meter_number", "left")
+        .groupBy("read_date", "vendor_code")
+        .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+        .select(
+            "read_date",
+            "vendor_code",
+            "rows",
+            F.col("_q")[0].alias("p50"),
+            F.col("_q")[1].alias("p90"),
+            F.col("_q")[2].alias("p99"),
+        )
+    )

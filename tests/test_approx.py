@@ -72,3 +72,29 @@ def test_lag_quantiles_within_rank_error(spark, sf001, odd):
                 target = math.ceil(q * n)
                 slack = max(1, 0.01 * n)
                 assert lo - slack <= target <= hi + slack, (day, name, v, lo, hi, target)
+
+
+def test_vendor_lateness_profile_within_rank_error(spark, sf001, odd):
+    for d in (sf001, odd):
+        got = {(r.read_date, r.vendor_code): r for r in audits.vendor_lateness_profile(spark, d).collect()}
+        mm = pd.read_parquet(os.path.join(d, "meter_master.parquet"))
+        vendors = pd.read_parquet(os.path.join(d, "hes_vendors.parquet")).drop_duplicates("vendor_id")
+        first = mm.dropna(subset=["mtr_number"]).groupby("mtr_number").vendor_id.min()
+        code = first.map(dict(zip(vendors.vendor_id, vendors.vendor_code)))
+        df = _in_range(_hes(d))
+        df = df[(df.status == "Success") & (df.status_message == "Successfully Completed")].copy()
+        df["vendor_code"] = df.meter_number.map(code)
+        df["lag"] = (df.received_at - df.meter_time).dt.total_seconds()
+        df["day"] = df.meter_time.dt.date
+        groups = df.groupby(["day", df.vendor_code.fillna("<none>")])
+        assert len(got) == groups.ngroups
+        for (day, vc), group in groups:
+            r = got[(day, None if vc == "<none>" else vc)]
+            assert r.rows == len(group)
+            values = np.sort(group.lag.to_numpy())
+            n = len(values)
+            for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+                v = getattr(r, name)
+                lo = np.searchsorted(values, v, side="left") + 1
+                hi = np.searchsorted(values, v, side="right")
+                assert lo - max(1, 0.01 * n) <= math.ceil(q * n) <= hi + max(1, 0.01 * n)
