@@ -1,4 +1,4 @@
-"""Column contracts of the inputs and outputs."""
+"""Schemas of the inputs and outputs."""
 
 from __future__ import annotations
 
