@@ -27,7 +27,7 @@ from meterqa.operators.filters import (
     filter_successful,
     filter_time_range,
 )
-from meterqa.operators.joins import semi_join_active, semi_join_incomplete
+from meterqa.operators.joins import semi_join_active
 from meterqa.rules import ValidationRules
 
 
@@ -53,12 +53,33 @@ def successful_hes_readings(
     return semi_join_active(rows, active).select("read_date", "mtr_number", "meter_time", *keep)
 
 
+def restrict_to_keys(per_meter_day: DataFrame, active: DataFrame) -> DataFrame:
+    """Keep aggregated meter-day rows of active meters.
+
+    An inner join against the de-duplicated key set has semi-join semantics;
+    unlike a semi-join, Catalyst does not push it below the aggregation, so
+    raw readings are never shuffled by meter (a meter holding a third of all
+    rows would land in one task). The join sees one row per meter-day; AQE
+    broadcasts the key set when it is measured small and sort-merge joins it
+    otherwise.
+    """
+    return per_meter_day.join(active.select("mtr_number").distinct(), "mtr_number", "inner")
+
+
 def hes_daily_counts(
     hes: DataFrame, active: DataFrame, start: dt.date | str, end: dt.date | str, rules: ValidationRules
 ) -> DataFrame:
-    """``(read_date, mtr_number, hes_cnt)``: distinct successful times per active meter-day."""
-    rows = successful_hes_readings(hes, active, start, end, rules)
-    return count_distinct_per_day(rows, "meter_time", "hes_cnt")
+    """``(read_date, mtr_number, hes_cnt)``: distinct successful times per active meter-day.
+
+    Counted per (day, meter) first (the two-level distinct aggregation is
+    keyed on the reading time, so a hot meter spreads), then restricted to
+    active meters.
+    """
+    rows = filter_successful(filter_time_range(hes, "meter_time", start, end), rules).select(
+        F.to_date("meter_time").alias("read_date"), F.col("meter_number").alias("mtr_number"), "meter_time"
+    )
+    counted = count_distinct_per_day(rows.filter(F.col("mtr_number").isNotNull()), "meter_time", "hes_cnt")
+    return restrict_to_keys(counted, active).select("read_date", "mtr_number", "hes_cnt")
 
 
 def labelled_mdm_readings(
@@ -88,8 +109,10 @@ def mdm_daily_counts(
     ``count_null_slot`` a null time counts as one further reading, the older
     rule.
     """
-    rows = labelled_mdm_readings(mdm, active, start, end)
-    return count_distinct_per_day(rows, "lp_time", "blp_cnt", count_null_slot=count_null_slot)
+    rows = filter_day_keys(mdm, "lp_date", day_keys(start, end)).filter(F.col("mtr_number").isNotNull())
+    rows = rows.select(parse_day_key("lp_date").alias("read_date"), "mtr_number", "lp_time")
+    counted = count_distinct_per_day(rows, "lp_time", "blp_cnt", count_null_slot=count_null_slot)
+    return restrict_to_keys(counted, active).select("read_date", "mtr_number", "blp_cnt")
 
 
 def incomplete_mdm_counts(mdm_counts: DataFrame, rules: ValidationRules) -> DataFrame:
@@ -104,8 +127,8 @@ def incomplete_meters(hes_counts: DataFrame, mdm_counts: DataFrame, rules: Valid
     from 1 in binary meter order. The numbering runs after the filter and is
     spread over range partitions, so no day is sorted in a single task.
     """
-    incomplete = incomplete_mdm_counts(mdm_counts, rules)
-    listed = semi_join_incomplete(hes_counts.select("read_date", "mtr_number"), incomplete)
+    incomplete = incomplete_mdm_counts(mdm_counts, rules).select("read_date", "mtr_number")
+    listed = hes_counts.select("read_date", "mtr_number").join(incomplete, ["read_date", "mtr_number"], "inner")
     return number_rows_per_day(listed).select("read_date", "mtr_number", "rn")
 
 

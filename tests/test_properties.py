@@ -87,3 +87,17 @@ def test_each_feed_scanned_once_per_output(spark, sf001):
     hes, mdm, _ = _outputs(std.tables(spark, sf001))
     assert _plan(hes).count("hes_readings.parquet") == 1
     assert _plan(mdm).count("mdm_readings.parquet") == 1
+
+
+def test_large_registry_plan_joins_after_aggregating(spark, sf001):
+    # Without a broadcast, the meter join must run on aggregated meter-days, never on raw readings.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hes, mdm, exc = _outputs(std.tables(spark, sf001))
+        for df in (hes, mdm, exc):
+            plan = _plan(df)
+            assert "LeftSemi" not in plan
+            assert plan.index("SortMergeJoin") < plan.index("count(distinct")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
