@@ -62,7 +62,6 @@ def _above_clock(condition):
 
 def hes_events(
     hes_stream: DataFrame,
-    active: DataFrame,
     start: dt.date | str,
     end: dt.date | str,
     rules: ValidationRules,
@@ -72,7 +71,9 @@ def hes_events(
     """Counted HES rows that arrived in time, as slot events.
 
     The arrival clock is watermarked on the raw feed; every delivered row
-    advances it, whether or not it is counted.
+    advances it, whether or not it is counted. Rows of every meter are kept:
+    the restriction to active meters runs on the closed meter-days (one row
+    each), so raw rows are never shuffled by meter.
     """
     lo, hi = day_bounds(start, end)
     clocked = hes_stream.withColumn("_arrival", arrival_clock("received_at")).withWatermark("_arrival", slack)
@@ -83,13 +84,12 @@ def hes_events(
         & (F.col("meter_time") < hi)
         & (F.col("_arrival") < _close_clock(day, lateness_days))
     )
-    rows = clocked.filter(_above_clock(keep)).select(
+    rows = clocked.filter(_above_clock(keep & F.col("meter_number").isNotNull())).select(
         F.col("meter_number").alias("mtr_number"),
         day.alias("read_date"),
         "meter_time",
         "_arrival",
     )
-    rows = rows.join(active, "mtr_number", "left_semi")
     return rows.select(
         "read_date",
         "mtr_number",
@@ -101,7 +101,6 @@ def hes_events(
 
 def mdm_events(
     mdm_stream: DataFrame,
-    active: DataFrame,
     start: dt.date | str,
     end: dt.date | str,
     lateness_days: int = LATENESS_DAYS,
@@ -111,10 +110,9 @@ def mdm_events(
     clocked = mdm_stream.withColumn("_arrival", arrival_clock("load_ts")).withWatermark("_arrival", slack)
     day = parse_day_key("lp_date")
     keep = F.col("lp_date").isin(day_keys(start, end)) & (F.col("_arrival") < _close_clock(day, lateness_days))
-    rows = clocked.filter(_above_clock(keep)).select(
+    rows = clocked.filter(_above_clock(keep & F.col("mtr_number").isNotNull())).select(
         "mtr_number", day.alias("read_date"), "lp_time", "_arrival"
     )
-    rows = rows.join(active, "mtr_number", "left_semi")
     return rows.select(
         "read_date",
         "mtr_number",
@@ -193,8 +191,14 @@ def closed_meter_days(events: DataFrame, lateness_days: int = LATENESS_DAYS, sal
     )
 
 
-def combine_closed(batch: DataFrame) -> DataFrame:
-    """Sum one micro-batch's closed salted groups per meter-day (null when a feed never appeared)."""
-    return batch.groupBy("read_date", "mtr_number").agg(
+def combine_closed(batch: DataFrame, active: DataFrame) -> DataFrame:
+    """Sum one micro-batch's closed salted groups per meter-day and keep active meters.
+
+    A count is null when its feed never appeared for the meter-day.
+    """
+    from meterqa.plans.validation import restrict_to_keys
+
+    days = batch.groupBy("read_date", "mtr_number").agg(
         F.sum("hes_cnt").cast("long").alias("hes_cnt"), F.sum("blp_cnt").cast("long").alias("blp_cnt")
     )
+    return restrict_to_keys(days, active).select("read_date", "mtr_number", "hes_cnt", "blp_cnt")

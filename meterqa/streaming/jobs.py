@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterqa import schemas
 from meterqa.operators.counts import number_rows_per_day
+from meterqa.plans.validation import restrict_to_keys
 from meterqa.operators.filters import active_keys, filter_successful, filter_time_range, incomplete_condition
 from meterqa.rules import ValidationRules
 from meterqa.streaming import daily_counts as dc
@@ -29,9 +30,9 @@ def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
 
 
-def _closed_counts_sink(out: str, column: str):
+def _closed_counts_sink(out: str, column: str, active: DataFrame):
     def emit(batch: DataFrame, batch_id: int) -> None:
-        days = dc.combine_closed(batch)
+        days = dc.combine_closed(batch, active)
         _write_batch(days.filter(F.col(column).isNotNull()).select("read_date", "mtr_number", column), out, batch_id)
 
     return emit
@@ -48,8 +49,8 @@ def stream_hes_daily_counts(
 ) -> None:
     """Append each closed day's HES counts per active meter to ``out``."""
     active = active_keys(registry, rules)
-    closed = dc.closed_meter_days(dc.hes_events(hes_stream, active, start, end, rules))
-    run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "hes_cnt")), checkpoint)
+    closed = dc.closed_meter_days(dc.hes_events(hes_stream, start, end, rules))
+    run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "hes_cnt", active)), checkpoint)
 
 
 def stream_mdm_daily_counts(
@@ -63,8 +64,8 @@ def stream_mdm_daily_counts(
 ) -> None:
     """Append each closed day's MDM counts per active meter to ``out``."""
     active = active_keys(registry, rules)
-    closed = dc.closed_meter_days(dc.mdm_events(mdm_stream, active, start, end))
-    run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "blp_cnt")), checkpoint)
+    closed = dc.closed_meter_days(dc.mdm_events(mdm_stream, start, end))
+    run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "blp_cnt", active)), checkpoint)
 
 
 def stream_incomplete_meters(
@@ -84,13 +85,11 @@ def stream_incomplete_meters(
     partition, replaced if the batch is replayed.
     """
     active = active_keys(registry, rules)
-    events = dc.hes_events(hes_stream, active, start, end, rules).unionByName(
-        dc.mdm_events(mdm_stream, active, start, end)
-    )
+    events = dc.hes_events(hes_stream, start, end, rules).unionByName(dc.mdm_events(mdm_stream, start, end))
     closed = dc.closed_meter_days(events)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        days = dc.combine_closed(batch)
+        days = dc.combine_closed(batch, active)
         listed = days.filter(
             F.col("hes_cnt").isNotNull()
             & F.col("blp_cnt").isNotNull()
@@ -175,7 +174,9 @@ def stream_upsert_daily_counts(
         counted = filter_successful(filter_time_range(batch, "meter_time", start, end), rules).select(
             F.col("meter_number").alias("mtr_number"), "meter_time", F.to_date("meter_time").alias("read_date")
         )
-        slots = counted.join(active, "mtr_number", "left_semi").distinct()
+        slots = restrict_to_keys(counted.filter(F.col("mtr_number").isNotNull()).distinct(), active).select(
+            "mtr_number", "meter_time", "read_date"
+        )
         merge_batch_by_day(slots, batch_id, partials, target, consolidate)
 
     run_available(hes_stream.writeStream.foreachBatch(fold), checkpoint)
