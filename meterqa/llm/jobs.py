@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterqa.llm import line_dedup, quality
+from meterqa.llm import line_dedup, near_duplicates, quality
 from meterqa.sources.tables import read_table
 
 
@@ -21,3 +21,10 @@ def drop_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     clean = line_dedup.drop_common_lines(documents, "text")
     return clean.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among its near-duplicates."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    groups = near_duplicates.near_duplicate_groups(documents, "text", "doc_id")
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
