@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterqa.llm import line_dedup, near_duplicates, quality
+from meterqa.llm import line_dedup, near_duplicates, quality, sharding, tokenization, url_filters
 from meterqa.sources.tables import read_table
 
+# Shards of the training corpus.
+SHARDS = [f"shard-{i:03d}" for i in range(256)]
+
+# Language editions to take or leave, by host and path.
+SITE_RULES = [
+    url_filters.UrlRule("allow", "com/"),
+    url_filters.UrlRule("block", "example.com/en/"),
+    url_filters.UrlRule("allow", "www.example.com/en/"),
+    url_filters.UrlRule("block", "net/es/"),
+    url_filters.UrlRule("block", "net/fr/"),
+]
+
 
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
@@ -28,3 +40,23 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     groups = near_duplicates.near_duplicate_groups(documents, "text", "doc_id")
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def place_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "n_chars")
+    return sharding.assign_shards(documents, "doc_id", SHARDS).select("doc_id", "slot", "shard")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and hashes of its ids and of the text decoded from them."""
+    model = tokenization.read_model(tokenization.default_model_path())
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = tokenization.encode_texts(documents, "text", model)
+    return tokenization.decode_ids(encoded.select("doc_id", "ids"), model, digests=True)
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which site rule."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filters.judge_urls(pages, "url", SITE_RULES).drop("url")
