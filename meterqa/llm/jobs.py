@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterqa.llm import line_dedup, near_duplicates, quality, sharding, tokenization, url_filters
+from meterqa.llm import decontamination, line_dedup, near_duplicates, quality, sharding, tokenization, url_filters
 from meterqa.sources.tables import read_table
 
 # Shards of the training corpus.
@@ -60,3 +60,12 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which site rule."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filters.judge_urls(pages, "url", SITE_RULES).drop("url")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and the items these come from."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    found = decontamination.find_contamination(documents, "text", benchmark, "item_id", "text")
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated")
