@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterqa.llm import decontamination, line_dedup, near_duplicates, quality, sharding, tokenization, url_filters
+from meterqa.llm import decontamination, line_dedup, near_duplicates, personal_data, quality, sharding, tokenization, url_filters
 from meterqa.sources.tables import read_table
 
 # Shards of the training corpus.
@@ -69,3 +69,14 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontamination.find_contamination(documents, "text", benchmark, "item_id", "text")
     items = F.sha2(F.array_join("items", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated")
+
+
+def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of strict matches by kind, and all spans."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, "text")
+    strict = F.filter("spans", lambda s: s.strict)
+    kinds = F.transform(strict, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    base = F.sha2(personal_data.span_list(strict), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, personal_data.span_list(F.col("spans")).alias("spans"))
