@@ -46,14 +46,15 @@ def add_text_columns(
     """
     replaced = {f.name.lower() for f in fields} | {name.lower() for name in drop}
     kept = [f for f in df.schema.fields if f.name.lower() not in replaced]
-    source = df.select(*(F.col(f"`{f.name}`") for f in kept), F.col(f"`{text}`").alias("__text"))
+    names = [f.name for f in kept]
+    sent = names if text in names else [*names, text]
+    source, place = df.select(*(F.col(f"`{name}`") for name in sent)), sent.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        names = [f.name for f in kept] + [f.name for f in fields]
         for batch in batches:
-            for part in slices(batch, len(kept)):
-                columns = compute(utf8_texts(part.column(len(kept))))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names)
+            for part in slices(batch, place):
+                columns = compute(utf8_texts(part.column(place)))
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *columns], [*names, *(f.name for f in fields)])
 
     return source.mapInArrow(run, StructType([*kept, *fields]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterqa.llm import decontamination, line_dedup, near_duplicates, personal_data, quality, sharding, tokenization, url_filters
+from meterqa.llm import decontamination, line_dedup, near_duplicates, personal_data, quality, sharding, tokenization, toxicity, url_filters
 from meterqa.sources.tables import read_table
 
 # Shards of the training corpus.
@@ -53,7 +53,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = tokenization.read_model(tokenization.default_model_path())
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     encoded = tokenization.encode_texts(documents, "text", model)
-    return tokenization.decode_ids(encoded.select("doc_id", "ids"), model, digests=True)
+    return tokenization.decode_ids(encoded.select("doc_id", "ids"), model, digests=True).drop("ids")
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +80,12 @@ def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFra
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     base = F.sha2(personal_data.span_list(strict), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out from training."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    scored = toxicity.score_toxicity(documents, "doc_id", "text", labels, "toxic")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField
 from sentencepiece import sentencepiece_model_pb2
 
@@ -143,32 +142,32 @@ def encode_texts(df: DataFrame, text: str, model: bytes) -> DataFrame:
 
 
 def decode_ids(df: DataFrame, model: bytes, digests: bool = False) -> DataFrame:
-    """Replaces ``ids`` by the decoded ``text``, null ids as none.
+    """Adds ``decoded``, the text of ``ids``; null ids are none.
 
-    With ``digests``, by ``n_tokens``, ``ids_sha256`` (of the ids as
+    With ``digests``, adds instead ``n_tokens``, ``ids_sha256`` (of the ids as
     little-endian unsigned 32-bit integers) and ``decoded_sha256`` (of the
-    text in UTF-8), for comparing runs without moving texts.
+    text in UTF-8), for comparing runs without moving texts. Input columns of
+    these names are replaced.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
-    kept = [f for f in df.schema.fields if f.name not in {"ids", "text", "n_tokens", "ids_sha256", "decoded_sha256"}]
-    names = [f.name for f in kept] + (["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["text"])
-    types = ["n_tokens long", "ids_sha256 string", "decoded_sha256 string"] if digests else ["text string"]
-    schema = df.select(*(F.col(f"`{f.name}`") for f in kept)).schema
-    for column in types:
-        schema = schema.add(*column.split())
+    new = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} if digests else {"decoded": "string"}
+    source = df.drop(*new)
+    place, names = source.columns.index("ids"), [*source.columns, *new]
+    schema = source.schema
+    for name, kind in new.items():
+        schema = schema.add(name, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=sent.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [v or [] for v in part.column(part.num_columns - 1).to_pylist()]
+                ids = [v or [] for v in part.column(place).to_pylist()]
                 texts = library.decode(ids, num_threads=1)
+                columns = [pa.array(texts, pa.string())]
                 if digests:
                     hashes = [hashlib.sha256(np.array(v, "<u4").tobytes()).hexdigest() for v in ids]
-                    new = [pa.array(map(len, ids), pa.int64()), pa.array(hashes), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts])]
-                else:
-                    new = [pa.array(texts, pa.string())]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], names)
+                    columns = [pa.array(map(len, ids), pa.int64()), pa.array(hashes), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts])]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names)
 
-    return df.select(*(F.col(f"`{f.name}`") for f in kept), "ids").mapInArrow(run, schema)
+    return source.mapInArrow(run, schema)

@@ -75,4 +75,4 @@ def test_odd_rows(spark, rows):
     df = spark.createDataFrame(rows, "id long, text string, ids int")
     encoded = tok.encode_texts(df, "text", MODEL)
     back = tok.decode_ids(encoded.drop("text"), MODEL)
-    assert sorted(r.text for r in back.collect()) == sorted((r[1] or "") for r in rows)
+    assert sorted(r.decoded for r in back.collect()) == sorted((r[1] or "") for r in rows)
