@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from meterqa.llm.batches import TextColumns, add_text_columns
@@ -153,7 +153,7 @@ def decode_ids(df: DataFrame, model: bytes, digests: bool = False) -> DataFrame:
     new = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} if digests else {"decoded": "string"}
     source = df.drop(*new)
     place, names = source.columns.index("ids"), [*source.columns, *new]
-    schema = source.schema
+    schema = StructType(list(source.schema.fields))
     for name, kind in new.items():
         schema = schema.add(name, kind)
 
