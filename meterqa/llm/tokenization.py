@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -88,7 +89,7 @@ class PieceEncoder:
         return starts, ends
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int32) for ids in self.library.encode(texts, add_bos=True, add_eos=True, num_threads=1)]
+        return [self.library.encode_as_numpy(text, add_bos=True, add_eos=True) for text in texts]
 
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end byte in ``text`` of every id; begin and end ids have empty spans."""
@@ -162,11 +163,12 @@ def decode_ids(df: DataFrame, model: bytes, digests: bool = False) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [v or [] for v in part.column(place).to_pylist()]
-                texts = library.decode(ids, num_threads=1)
+                lengths = pc.fill_null(pc.list_value_length(part.column(place)), 0).to_numpy(zero_copy_only=False)
+                ids = np.split(part.column(place).flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths)[:-1])
+                texts = library.decode([v.tolist() for v in ids], num_threads=1)
                 columns = [pa.array(texts, pa.string())]
                 if digests:
-                    hashes = [hashlib.sha256(np.array(v, "<u4").tobytes()).hexdigest() for v in ids]
+                    hashes = [hashlib.sha256(v.astype("<u4").tobytes()).hexdigest() for v in ids]
                     columns = [pa.array(map(len, ids), pa.int64()), pa.array(hashes), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts])]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], names)
 
