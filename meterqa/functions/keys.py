@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # A well-formed meter number: upper-case ASCII letters and digits only.
-CLEAN_KEY_PATTERN = "^[A-Z0-9]+$"
+CLEAN_KEY_PATTERN = r"^[A-Z0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -121,14 +121,14 @@ def completeness_profiles(
     """Per active meter that reported: the shape of its daily completeness over the range.
 
     ``mean_fill`` and ``fill_spread`` are the mean and standard deviation of
-    the stored count as a share of a full 15-minute day (capped at 1).
+    log2(1 + stored count as a share of a full 15-minute day): 1 for a full day.
     """
     days = (
         hes_counts.join(mdm_counts, ["read_date", "mtr_number"], "left")
         .join(exceptions.select("read_date", "mtr_number").withColumn("_listed", F.lit(1)), ["read_date", "mtr_number"], "left")
         .join(active, "mtr_number", "left_semi")
     )
-    fill = F.least(F.coalesce(F.col("blp_cnt"), F.lit(0)) / F.lit(96.0), F.lit(1.0))
+    fill = F.log2(1 + F.coalesce(F.col("blp_cnt"), F.lit(0)) / F.lit(96.0))
     return days.groupBy("mtr_number").agg(
         (F.count(F.lit(1)) / F.lit(float(n_days))).alias("reported_share"),
         (F.count("_listed") / F.count(F.lit(1))).alias("listed_share"),
@@ -138,23 +138,23 @@ def completeness_profiles(
     )
 
 
-def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Group meters with k-means (Lloyd iterations until centres settle).
 
     Returns each meter's cluster, its profile and its distance to the centre.
-    ``k`` is lowered to the number of distinct profiles when there are fewer.
+    Fewer distinct profiles than ``k`` give fewer groups. Raises if the
+    centres still move after ``max_iter`` iterations.
     """
-    distinct_profiles = profiles.select(*PROFILE_FEATURES).distinct().count()
-    if distinct_profiles < 2:
-        # Zero or one distinct profile: a single group, every meter on its centre.
+    if profiles.isEmpty():
         return profiles.select(
             "mtr_number", F.lit(0).cast("long").alias("cluster"), *PROFILE_FEATURES, F.lit(0.0).alias("distance")
         )
-    k = min(k, distinct_profiles)
     assembled = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(
         assembled
     )
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the meter groups did not settle within {max_iter} iterations")
     centres = model.clusterCenters()
     spark = profiles.sparkSession
     centre_df = spark.createDataFrame(

@@ -138,7 +138,12 @@ def _counter(lateness_days: int):
 
     def count_meter_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         read_date, mtr_number = key[0], key[1]
-        if state.hasTimedOut:
+        close = _close_ms(read_date, lateness_days)
+        if state.hasTimedOut or close <= state.getCurrentWatermarkMs():
+            # The day has closed: rows that arrive with or after its closing are dropped.
+            if not state.exists:
+                yield empty
+                return
             hes, hes_seen, mdm, mdm_seen = state.get
             state.remove()
             yield pd.DataFrame(
@@ -165,7 +170,7 @@ def _counter(lateness_days: int):
                     mdm_seen = True
                     mdm.update(slots.tolist())
         state.update((sorted(hes), hes_seen, sorted(mdm), mdm_seen))
-        state.setTimeoutTimestamp(_close_ms(read_date, lateness_days))
+        state.setTimeoutTimestamp(close)
         yield empty
 
     return count_meter_day

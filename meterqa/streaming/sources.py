@@ -28,9 +28,16 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark reaches, is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, **kw) -> DataFrame:
     """Stream table ``name`` of a tables folder, whether it is one file or a folder of files."""
     path = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return read_feed_stream(spark, path, schema, **kw)
     return read_feed_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet", **kw)

@@ -156,3 +156,18 @@ def test_numbering_spreads_a_hot_day(spark):
     assert got == expected
     whole = {r.mtr_number: r.rn for r in counts.number_rows(df.select("mtr_number"), partitions=5).collect()}
     assert whole == {k: i for i, k in enumerate(sorted(k for _, k in rows), start=1)}
+
+
+def test_key_with_a_final_line_break_is_not_clean(spark):
+    from meterqa.functions.keys import is_clean_key
+
+    df = spark.createDataFrame([("KV1",), ("KV1\n",)], "k string")
+    assert [r[0] for r in df.select(is_clean_key("k")).collect()] == [True, False]
+
+
+def test_stream_sources_find_folders_by_any_path(spark, tmp_path):
+    from meterqa.streaming.sources import is_folder
+
+    (tmp_path / "file").touch()
+    assert is_folder(spark, str(tmp_path)) and is_folder(spark, f"file://{tmp_path}")
+    assert not is_folder(spark, f"file://{tmp_path}/file") and not is_folder(spark, str(tmp_path / "none"))
