@@ -45,8 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document with their byte spans, and a hash of the text they decode to."""
     model = tokenization.read_model(tokenization.default_model_path())
-    encoded = tokenization.encode_texts(docs, "text", model)
-    return tokenization.decode_ids(encoded.drop("text", "n_chars"), model, digests=True)
+    return tokenization.encode_texts(docs, "text", model, digests=True, drop=("text", "n_chars"))
 
 
 STAGES = [

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # Text handed to Python code at once; a longer single text still comes whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
+# Text whose counts are added up before they are shuffled.
+COUNTED_BYTES = 8 << 20
 
 TextColumns = Callable[[list[bytes]], list[pa.Array]]
 

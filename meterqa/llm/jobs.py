@@ -52,8 +52,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and hashes of its ids and of the text decoded from them."""
     model = tokenization.read_model(tokenization.default_model_path())
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = tokenization.encode_texts(documents, "text", model)
-    return tokenization.decode_ids(encoded.select("doc_id", "ids"), model, digests=True).drop("ids")
+    return tokenization.encode_texts(documents, "text", model, digests=True, drop=("text",)).drop("ids", "starts", "ends")
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from meterqa.jobs.standard import new_run_dir
-from meterqa.llm.batches import TextColumns, add_text_columns, slices, utf8_texts
+from meterqa.llm.batches import COUNTED_BYTES, TextColumns, add_text_columns, slices, utf8_texts
 
 MIN_DOCUMENTS = 10
 KEYS_PER_SHARD = 250_000
@@ -97,7 +97,6 @@ def _halves(digests: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
 
 
-
 def documents_per_line(df: DataFrame, text: str) -> DataFrame:
     """(line, documents): key hash of every line that is not blank, and the rows holding it.
 
@@ -107,7 +106,7 @@ def documents_per_line(df: DataFrame, text: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, COUNTED_BYTES):
                 found: Counter[bytes] = Counter()
                 for value in utf8_texts(part.column(0)):
                     found.update(map(xxhash.xxh3_128_digest, filter(None, set(line_keys(value)))))

@@ -18,13 +18,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from meterqa.llm.batches import TextColumns, add_text_columns
 
 SPACE_SYMBOL_BYTES = 3
 
+DIGESTS = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
+
 
 class PieceEncoder:
     """Encodes texts with begin and end ids, and finds the span of each id."""
@@ -120,11 +122,25 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))
 
 
-def encode_texts(df: DataFrame, text: str, model: bytes) -> DataFrame:
+def _digests(library: sentencepiece.SentencePieceProcessor, ids: list[np.ndarray]) -> list[pa.Array]:
+    """The ``DIGESTS`` of each list of ids."""
+    texts = library.decode([v.tolist() for v in ids], num_threads=1)
+    return [
+        pa.array(map(len, ids), pa.int64()),
+        pa.array([hashlib.sha256(v.astype("<u4").tobytes()).hexdigest() for v in ids], pa.string()),
+        pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string()),
+    ]
+
+
+def encode_texts(df: DataFrame, text: str, model: bytes, digests: bool = False, drop: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``ids``, ``starts`` and ``ends``: each id with its byte span in the text.
 
     Ids are those of the sentencepiece library, with begin and end ids. A null
-    text is encoded as an empty one. Input columns of these names are replaced.
+    text is encoded as an empty one. With ``digests``, the ids are also decoded
+    again, which adds ``n_tokens``, ``ids_sha256`` (of the ids as little-endian
+    unsigned 32-bit integers) and ``decoded_sha256`` (of the decoded text in
+    UTF-8), for comparing runs without moving texts. Input columns of these
+    names are replaced, those in ``drop`` left out.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
 
@@ -135,28 +151,20 @@ def encode_texts(df: DataFrame, text: str, model: bytes) -> DataFrame:
             texts = [v.decode() for v in values]
             ids = encoder.encode(texts)
             spans = [encoder.spans(t, i) for t, i in zip(texts, ids)]
-            return [_lists(ids), _lists([s for s, _ in spans]), _lists([e for _, e in spans])]
+            columns = [_lists(ids), _lists([s for s, _ in spans]), _lists([e for _, e in spans])]
+            return columns + (_digests(encoder.library, ids) if digests else [])
 
         return compute
 
-    return add_text_columns(df, text, [StructField(name, ArrayType(IntegerType())) for name in ("ids", "starts", "ends")], start)
+    fields = [StructField(name, ArrayType(IntegerType())) for name in ("ids", "starts", "ends")]
+    return add_text_columns(df, text, fields + (DIGESTS if digests else []), start, drop)
 
 
-def decode_ids(df: DataFrame, model: bytes, digests: bool = False) -> DataFrame:
-    """Adds ``decoded``, the text of ``ids``; null ids are none.
-
-    With ``digests``, adds instead ``n_tokens``, ``ids_sha256`` (of the ids as
-    little-endian unsigned 32-bit integers) and ``decoded_sha256`` (of the
-    text in UTF-8), for comparing runs without moving texts. Input columns of
-    these names are replaced.
-    """
+def decode_ids(df: DataFrame, model: bytes) -> DataFrame:
+    """Adds ``decoded``, the text of ``ids``; null ids are none. An input column of this name is replaced."""
     sent = df.sparkSession.sparkContext.broadcast(model)
-    new = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} if digests else {"decoded": "string"}
-    source = df.drop(*new)
-    place, names = source.columns.index("ids"), [*source.columns, *new]
-    schema = StructType(list(source.schema.fields))
-    for name, kind in new.items():
-        schema = schema.add(name, kind)
+    source = df.drop("decoded")
+    place, names = source.columns.index("ids"), [*source.columns, "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=sent.value)
@@ -166,10 +174,6 @@ def decode_ids(df: DataFrame, model: bytes, digests: bool = False) -> DataFrame:
                 lengths = pc.fill_null(pc.list_value_length(part.column(place)), 0).to_numpy(zero_copy_only=False)
                 ids = np.split(part.column(place).flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths)[:-1])
                 texts = library.decode([v.tolist() for v in ids], num_threads=1)
-                columns = [pa.array(texts, pa.string())]
-                if digests:
-                    hashes = [hashlib.sha256(v.astype("<u4").tobytes()).hexdigest() for v in ids]
-                    columns = [pa.array(map(len, ids), pa.int64()), pa.array(hashes), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts])]
-                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, StructType([*source.schema.fields, StructField("decoded", StringType())]))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from meterqa.jobs.standard import new_run_dir
-from meterqa.llm.batches import TextColumns, add_text_columns, slices, utf8_texts
+from meterqa.llm.batches import COUNTED_BYTES, TextColumns, add_text_columns, slices, utf8_texts
 
 # Labelled texts that the model is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -88,7 +88,7 @@ def count_stems(labelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2):
+            for part in slices(batch, 2, COUNTED_BYTES):
                 uses, texts = Counter(), Counter()
                 for label, fold, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), utf8_texts(part.column(2))):
                     words = WORDS.findall(value.decode().lower())
