@@ -15,7 +15,7 @@ from meterqa.jobs.validation import (
     MDM_DAILY_COUNTS_SQL,
     SUCCESS_SQL,
 )
-from meterqa.operators.filters import active_keys, active_meters
+from meterqa.operators.filters import active_keys, active_meters, filter_time_range
 from meterqa.plans import cadence, reconciliation, trends
 from meterqa.plans import validation as v
 
@@ -407,12 +407,14 @@ def missing_slots_by_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     A meter's interval and clock offset are inferred from its own readings;
     where they cannot be inferred its vendor's default interval is used on
     the midnight grid. Meter-days are those either feed counts; a slot is
-    held when either feed has that meter at that exact time.
+    held when either feed has that meter at that exact time, in MDM under
+    any day label.
     """
-    t, active, counted, meter_days, hes_slots, mdm_slots = _slot_inputs(spark, tables_dir)
+    t, active, counted, meter_days, hes_slots, _ = _slot_inputs(spark, tables_dir)
+    stored = filter_time_range(t.mdm_readings, "lp_time", std.START, std.END)
     held = (
         hes_slots.select("mtr_number", "slot_time")
-        .unionByName(mdm_slots.select("mtr_number", "slot_time"))
+        .unionByName(stored.select("mtr_number", F.col("lp_time").alias("slot_time")))
         .distinct()
     )
     return cadence.missing_slots(meter_days, _meter_grid(t, active, counted), held)

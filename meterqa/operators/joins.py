@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 
 from meterqa.functions.dates import parse_day_key
 
+METER_PARTS = 16
+
 
 def semi_join_active(
     readings: DataFrame, active: DataFrame, key: str = "mtr_number"
 ) -> DataFrame:
-    """Readings whose ``key`` equals an active meter number exactly."""
-    if key == "mtr_number":
-        return readings.join(active, "mtr_number", "left_semi")
-    return readings.join(
-        active.withColumnRenamed("mtr_number", "_active_key"),
-        F.col(key) == F.col("_active_key"),
-        "left_semi",
-    )
+    """Readings whose ``key`` equals an active meter number exactly.
+
+    Each meter's readings are dealt into ``METER_PARTS`` parts and every key is
+    listed once for each part. Where the keys are too many to broadcast, a
+    meter with a large share of all readings so spreads over that many tasks.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(METER_PARTS - 1)))
+    keys = active.select(F.col("mtr_number").alias("_active_key"), parts.alias("_active_part"))
+    part = F.pmod(F.xxhash64(*readings.columns), F.lit(METER_PARTS)).cast("int")
+    return readings.join(keys, (F.col(key) == F.col("_active_key")) & (part == F.col("_active_part")), "left_semi")
 
 
 def broadcast_join_active(

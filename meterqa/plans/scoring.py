@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterqa.functions.dates import as_date, ntz_seconds_between
@@ -250,14 +250,23 @@ def peer_anomaly_scores(features: DataFrame, peer_col: str = "vendor_code") -> D
     ).select("mtr_number", peer_col, *ANOMALY_FEATURES, "score")
 
 
+def in_sample(meter: str, fraction: float, seed: int = 11) -> Column:
+    """Whether a meter number belongs to the random sample of ``fraction`` of all meters.
+
+    A hash of the number decides, so that a filter on each feed picks the same meters.
+    """
+    return F.pmod(F.xxhash64(F.lit(seed), meter), F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000))
+
+
 def sampled_exception_rate(
     active: DataFrame, hes_counts: DataFrame, exceptions: DataFrame, fraction: float, seed: int = 11
 ) -> DataFrame:
-    """Daily exception rate estimated from a Bernoulli sample of active meters.
+    """Daily exception rate estimated from the sampled active meters (see :func:`in_sample`).
 
-    Returns the sample sizes, the estimate and its binomial standard error.
+    The counts and exceptions need to cover the sampled meters only. Returns
+    the sample sizes, the estimate and its binomial standard error.
     """
-    sample = active.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = active.filter(in_sample("mtr_number", fraction, seed))
     flagged = hes_counts.select("read_date", "mtr_number").join(sample, "mtr_number", "left_semi").join(
         exceptions.select("read_date", "mtr_number").withColumn("_listed", F.lit(1)),
         ["read_date", "mtr_number"],

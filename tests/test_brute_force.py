@@ -55,6 +55,8 @@ def test_missing_slots_job_runs(spark, sf001):
     assert df.columns == ["read_date", "mtr_number", "slot_time", "cadence_min"]
     rows = df.filter(F.col("read_date") == F.lit(dt.date(2024, 2, 29))).count()
     assert rows > 0
+    stored = spark.read.parquet(f"{sf001}/mdm_readings.parquet").withColumnRenamed("lp_time", "slot_time")
+    assert df.join(stored, ["mtr_number", "slot_time"], "left_semi").isEmpty(), "MDM holds the slot under some label"
 
 
 def test_cadence_completeness_brute_force(spark):

@@ -103,6 +103,8 @@ def test_sampled_rate_full_sample_is_exact(spark, sf001):
     for r in per_day:
         assert full[r.read_date].sampled_meters == r["count"]
         assert full[r.read_date].sampled_exceptions == (r.e or 0)
+    quarter = scoring.sampled_exception_rate(active, hes, exc, models.SAMPLE_FRACTION).collect()
+    assert sorted(models.sampled_exception_rate(spark, sf001).collect()) == sorted(quarter)
     part = scoring.sampled_exception_rate(active, hes, exc, 0.5).collect()
     for r in part:
         assert r.sampled_meters <= full[r.read_date].sampled_meters

@@ -58,6 +58,22 @@ def test_semi_and_broadcast_joins_agree_and_never_multiply(spark, registry, read
     assert joins.semi_join_active(renamed, keys, key="meter_number").count() == len(semi)
 
 
+def test_large_registry_spreads_a_hot_meter(spark):
+    # Without a broadcast, one meter's readings must not all meet in one task.
+    hot = spark.range(2000).select(F.lit("A1").alias("mtr_number"), "id")
+    keys = spark.createDataFrame([("A1",)], "mtr_number string")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = joins.semi_join_active(hot, keys).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in rows) == 2000
+        assert max(r["count"] for r in rows) < 1000
+    finally:
+        for k, value in old.items():
+            spark.conf.set(k, value)
+
+
 def test_join_on_day_and_meter_parses_labels(spark):
     hes = spark.createDataFrame([(D2, "A1", 48), (D1, "A1", 10)], "read_date date, mtr_number string, hes_cnt long")
     mdm = spark.createDataFrame(
