@@ -31,14 +31,14 @@ def _normal_text(text: str | None) -> str | None:
 
 @pandas_udf(T.StringType())
 def _normal_key_udf(keys: pd.Series) -> pd.Series:
-    return keys.map(_normal_text, na_action="ignore")
+    return keys.map({key: _normal_text(key) for key in keys.dropna().unique()})
 
 
 def normal_key(key: Column | str) -> Column:
     """Unicode NFKC form, trimmed of white space and upper-cased.
 
     Spark has no built-in Unicode normalization, so this is an Arrow-batched
-    pandas UDF. Apply it to distinct keys, not to raw reading rows. Full-width
+    pandas UDF, which cleans each distinct key of a batch once. Full-width
     letters fold to ASCII under NFKC; look-alike letters of other scripts
     (such as Cyrillic) stay non-ASCII.
     """

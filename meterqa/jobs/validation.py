@@ -23,7 +23,7 @@ IN_RANGE_SQL = f"""meter_time >= TIMESTAMP '{std.START} 00:00:00'
 SUCCESS_SQL = "status = 'Success' AND status_message = 'Successfully Completed'"
 
 COUNTED_HES_ROWS_SQL = f"""
-SELECT CAST(meter_time AS DATE) AS read_date, meter_number AS mtr_number, meter_time, received_at
+SELECT CAST(meter_time AS DATE) AS read_date, meter_number AS mtr_number, meter_time, received_at, block_kwh
 FROM hes_readings
 WHERE {SUCCESS_SQL} AND {IN_RANGE_SQL}
   AND meter_number IN ({ACTIVE_KEYS_SQL})
