@@ -70,7 +70,7 @@ def stream_hes_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-hes")
     hes = table_stream(spark, tables_dir, "hes_readings", schemas.HES_READINGS)
     sj.stream_hes_daily_counts(hes, std.tables(spark, tables_dir).meter_master, std.START, std.END, std.RULES, out, ck)
-    return sj.read_batches(spark, out, schemas.HES_COUNTS)
+    return sj.read_stream_counts(spark, out, "hes_cnt")
 
 
 def stream_mdm_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_mdm_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-mdm")
     mdm = table_stream(spark, tables_dir, "mdm_readings", schemas.MDM_READINGS)
     sj.stream_mdm_daily_counts(mdm, std.tables(spark, tables_dir).meter_master, std.START, std.END, std.RULES, out, ck)
-    return sj.read_batches(spark, out, schemas.MDM_COUNTS)
+    return sj.read_stream_counts(spark, out, "blp_cnt")
 
 
 def stream_incomplete_meters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,209 +1,130 @@
 """Daily counts maintained from the feeds as streams, closing each day after a lateness allowance.
 
-A reading of day d counts only if it arrived before d + ``lateness_days``
-(midnight after the next day by default). Later rows are dropped by an
-explicit filter, so the result does not depend on how rows are cut into
-micro-batches.
-
-The distinct count per meter-day is kept in a custom stateful operator
-(``applyInPandasWithState``): the state of a meter-day holds its distinct
-reading times and lives only until the day closes, so state is bounded by
-the lateness allowance. The event-time clock is the arrival time; with
-both feeds in one query the clock is the slower feed's (Spark's ``min``
-watermark policy), so a day is emitted once both feeds have closed it.
-All meter-days of a day share one close time and are emitted in the same
-micro-batch, which lets a sink add up salted partial counts and number a
-day's exceptions in one go.
+A reading of day d counts if it arrived before d + ``lateness_days``. Its
+arrival time alone decides this, so the order in which rows, files or batches
+are read does not matter.
+
+Every micro-batch stores its distinct counted readings, keyed by the batch's
+id, and the latest arrival it has seen of each feed. A day is counted from
+these stored readings when every feed has passed its limit, and again if a
+batch brings more of them later. Both tables are written anew when a batch is
+replayed, so a restart counts nothing twice. Spark aggregates each day over all
+tasks, however large one meter's part of it is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterqa.functions.dates import day_bounds, day_keys, ntz_micros, parse_day_key
+from meterqa.functions.dates import as_date, day_bounds, day_keys, days_between, parse_day_key
 from meterqa.operators.filters import success_condition
+from meterqa.plans.validation import restrict_to_keys
 from meterqa.rules import ValidationRules
+from meterqa.streaming.sinks import BATCH_COL, replace_partitions, write_batch_partials
 
 LATENESS_DAYS = 2
-ARRIVAL_SLACK = "1 hour"
-STATE_SALTS = 4
-EPOCH = dt.date(1970, 1, 1)
 
-EVENT_COLUMNS = ("read_date", "mtr_number", "feed", "slot_us", "_arrival")
-CLOSED_SCHEMA = "read_date date, mtr_number string, hes_cnt long, blp_cnt long"
-STATE_SCHEMA = "hes array<long>, hes_seen boolean, mdm array<long>, mdm_seen boolean"
+SLOTS_SCHEMA = f"mtr_number string, feed string, slot timestamp_ntz, read_date date, {BATCH_COL} int"
+COUNTS_SCHEMA = "mtr_number string, hes_cnt long, blp_cnt long, read_date date"
 
 
-def arrival_clock(col: str):
-    """A zone-free event-time column: the zoneless arrival as if in UTC."""
-    return F.timestamp_micros(ntz_micros(col))
-
-
-def _close_clock(read_date, lateness_days: int):
-    return arrival_clock(F.date_add(read_date, lateness_days).cast("timestamp_ntz"))
-
-
-def _above_clock(condition):
-    """Keep ``condition`` above the watermark node.
-
-    Catalyst pushes filters that do not reference the event-time column below
-    the watermark, which would let only matching rows advance the clock. A
-    condition guarded by the clock column stays above it, so every delivered
-    row moves the clock.
-    """
-    return F.when(F.col("_arrival").isNull(), F.lit(False)).otherwise(condition)
-
-
-def hes_events(
-    hes_stream: DataFrame,
-    start: dt.date | str,
-    end: dt.date | str,
-    rules: ValidationRules,
-    lateness_days: int = LATENESS_DAYS,
-    slack: str = ARRIVAL_SLACK,
-) -> DataFrame:
-    """Counted HES rows that arrived in time, as slot events.
-
-    The arrival clock is watermarked on the raw feed; every delivered row
-    advances it, whether or not it is counted. Rows of every meter are kept:
-    the restriction to active meters runs on the closed meter-days (one row
-    each), so raw rows are never shuffled by meter.
-    """
-    lo, hi = day_bounds(start, end)
-    clocked = hes_stream.withColumn("_arrival", arrival_clock("received_at")).withWatermark("_arrival", slack)
-    day = F.to_date("meter_time")
-    keep = (
-        success_condition(rules)
-        & (F.col("meter_time") >= lo)
-        & (F.col("meter_time") < hi)
-        & (F.col("_arrival") < _close_clock(day, lateness_days))
-    )
-    rows = clocked.filter(_above_clock(keep & F.col("meter_number").isNotNull())).select(
-        F.col("meter_number").alias("mtr_number"),
-        day.alias("read_date"),
-        "meter_time",
-        "_arrival",
-    )
+def _events(feed: str, rows: DataFrame, meter: str, slot: str, arrival: str, day, counts, lateness_days: int) -> DataFrame:
+    """Every row of a feed with its arrival; ``read_date`` is null where the row does not count."""
+    in_time = F.col(arrival) < F.date_add(day, lateness_days).cast("timestamp_ntz")
     return rows.select(
-        "read_date",
-        "mtr_number",
-        F.lit("hes").alias("feed"),
-        ntz_micros("meter_time").alias("slot_us"),
-        "_arrival",
+        F.lit(feed).alias("feed"),
+        F.col(arrival).alias("arrival"),
+        F.when(counts & in_time & F.col(meter).isNotNull(), day).alias("read_date"),
+        F.col(meter).alias("mtr_number"),
+        F.col(slot).alias("slot"),
     )
 
 
-def mdm_events(
-    mdm_stream: DataFrame,
-    start: dt.date | str,
-    end: dt.date | str,
-    lateness_days: int = LATENESS_DAYS,
-    slack: str = ARRIVAL_SLACK,
+def hes_events(
+    hes: DataFrame, start: dt.date | str, end: dt.date | str, rules: ValidationRules, lateness_days: int = LATENESS_DAYS
 ) -> DataFrame:
-    """Counted MDM rows that were stored in time, as slot events (clock as for HES)."""
-    clocked = mdm_stream.withColumn("_arrival", arrival_clock("load_ts")).withWatermark("_arrival", slack)
-    day = parse_day_key("lp_date")
-    keep = F.col("lp_date").isin(day_keys(start, end)) & (F.col("_arrival") < _close_clock(day, lateness_days))
-    rows = clocked.filter(_above_clock(keep & F.col("mtr_number").isNotNull())).select(
-        "mtr_number", day.alias("read_date"), "lp_time", "_arrival"
-    )
-    return rows.select(
-        "read_date",
-        "mtr_number",
-        F.lit("mdm").alias("feed"),
-        ntz_micros("lp_time").alias("slot_us"),
-        "_arrival",
-    )
-
-
-def _close_ms(day: dt.date, lateness_days: int) -> int:
-    return ((day - EPOCH).days + lateness_days) * 86_400_000
-
-
-def _counter(lateness_days: int):
-    empty = pd.DataFrame(
-        {
-            "read_date": pd.Series([], dtype="object"),
-            "mtr_number": pd.Series([], dtype="object"),
-            "hes_cnt": pd.Series([], dtype="Int64"),
-            "blp_cnt": pd.Series([], dtype="Int64"),
-        }
-    )
-
-    def count_meter_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        read_date, mtr_number = key[0], key[1]
-        close = _close_ms(read_date, lateness_days)
-        if state.hasTimedOut or close <= state.getCurrentWatermarkMs():
-            # The day has closed: rows that arrive with or after its closing are dropped.
-            if not state.exists:
-                yield empty
-                return
-            hes, hes_seen, mdm, mdm_seen = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {
-                    "read_date": [read_date],
-                    "mtr_number": [mtr_number],
-                    "hes_cnt": pd.array([len(hes) if hes_seen else None], dtype="Int64"),
-                    "blp_cnt": pd.array([len(mdm) if mdm_seen else None], dtype="Int64"),
-                }
-            )
-            return
-        if state.exists:
-            hes, hes_seen, mdm, mdm_seen = state.get
-            hes, mdm = set(hes), set(mdm)
-        else:
-            hes, hes_seen, mdm, mdm_seen = set(), False, set(), False
-        for batch in batches:
-            for feed, group in batch.groupby("feed"):
-                slots = group["slot_us"].dropna().astype("int64")
-                if feed == "hes":
-                    hes_seen = True
-                    hes.update(slots.tolist())
-                else:
-                    mdm_seen = True
-                    mdm.update(slots.tolist())
-        state.update((sorted(hes), hes_seen, sorted(mdm), mdm_seen))
-        state.setTimeoutTimestamp(close)
-        yield empty
-
-    return count_meter_day
-
-
-def closed_meter_days(events: DataFrame, lateness_days: int = LATENESS_DAYS, salts: int = STATE_SALTS) -> DataFrame:
-    """Partial ``(read_date, mtr_number, hes_cnt, blp_cnt)`` rows once each day closes.
-
-    State is keyed by meter-day and a salt derived from the reading time, so
-    the rows of one hot meter-day spread over ``salts`` groups (and tasks).
-    Salted groups hold disjoint sets of times, so a meter-day's counts are
-    the sums of its groups; all groups of a day close in the same micro-batch,
-    where :func:`combine_closed` adds them up. A count is null when its feed
-    has no in-time row in the group.
-    """
-    salted = events.withColumn("_salt", F.pmod(F.xxhash64("slot_us"), F.lit(salts)))
-    return salted.groupBy("read_date", "mtr_number", "_salt").applyInPandasWithState(
-        _counter(lateness_days),
-        CLOSED_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def combine_closed(batch: DataFrame, active: DataFrame) -> DataFrame:
-    """Sum one micro-batch's closed salted groups per meter-day and keep active meters.
-
-    A count is null when its feed never appeared for the meter-day.
-    """
-    from meterqa.plans.validation import restrict_to_keys
-
-    days = batch.groupBy("read_date", "mtr_number").agg(
-        F.sum("hes_cnt").cast("long").alias("hes_cnt"), F.sum("blp_cnt").cast("long").alias("blp_cnt")
-    )
-    return restrict_to_keys(days, active).select("read_date", "mtr_number", "hes_cnt", "blp_cnt")
+    """HES rows as ``(feed, arrival, read_date, mtr_number, slot)``."""
+    lo, hi = day_bounds(start, end)
+    counts = success_condition(rules) & (F.col("meter_time") >= lo) & (F.col("meter_time") < hi)
+    return _events("hes", hes, "meter_number", "meter_time", "received_at", F.to_date("meter_time"), counts, lateness_days)
+
+
+def mdm_events(mdm: DataFrame, start: dt.date | str, end: dt.date | str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """MDM rows as ``(feed, arrival, read_date, mtr_number, slot)``; the stored label gives the day."""
+    counts = F.col("lp_date").isin(day_keys(start, end))
+    return _events("mdm", mdm, "mtr_number", "lp_time", "load_ts", parse_day_key("lp_date"), counts, lateness_days)
+
+
+class ClosedDays:
+    """Counts of closed days under the folder ``out``, kept up to date batch by batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        feeds: tuple[str, ...],
+        active: DataFrame,
+        start: dt.date | str,
+        end: dt.date | str,
+        lateness_days: int = LATENESS_DAYS,
+    ):
+        self.spark, self.out, self.feeds, self.active = spark, out, feeds, active
+        self.days, self.lateness = days_between(as_date(start), as_date(end)), dt.timedelta(lateness_days)
+
+    def _clock(self, before: int | None = None) -> dict[str, dt.datetime | None]:
+        """Latest arrival of each feed in all batches, or in those before a batch."""
+        schema = f"{BATCH_COL} long, " + ", ".join(f"{feed} timestamp_ntz" for feed in self.feeds)
+        if before == 0:
+            return dict.fromkeys(self.feeds)
+        seen = self.spark.read.schema(schema).parquet(os.path.join(self.out, "clock", "*"))
+        if before is not None:
+            seen = seen.filter(F.col(BATCH_COL) < before)
+        return seen.agg(*(F.max(feed).alias(feed) for feed in self.feeds)).first().asDict()
+
+    def _closed(self, day: dt.date, clock: dict[str, dt.datetime | None]) -> bool:
+        limit = dt.datetime.combine(day + self.lateness, dt.time())
+        return all(at is not None and at >= limit for at in clock.values())
+
+    def fold(self, events: DataFrame, batch_id: int) -> list[dt.date]:
+        """Stores a batch; counts and returns the days it closes and the closed days it adds to."""
+        before, seen = self._clock(batch_id), Observation()
+        latest = [F.max(F.when(F.col("feed") == feed, F.col("arrival"))).alias(feed) for feed in self.feeds]
+        slots = events.observe(seen, *latest).filter("read_date is not null")
+        write_batch_partials(slots.select("read_date", "mtr_number", "feed", "slot").distinct(), self._slots, batch_id)
+        now = {feed: max(filter(None, (before[feed], seen.get[feed])), default=None) for feed in self.feeds}
+        # Two files take turns, so that the clock of the batch before survives a crash.
+        row = self.spark.createDataFrame([(batch_id, *now.values())], f"{BATCH_COL} long, " + ", ".join(f"{feed} timestamp_ntz" for feed in now))
+        row.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.out, "clock", str(batch_id % 2)))
+
+        mine = self.spark.read.schema(SLOTS_SCHEMA).parquet(self._slots).filter(F.col(BATCH_COL) == batch_id)
+        touched = {row.read_date for row in mine.select("read_date").distinct().collect()}
+        return self._count([d for d in self.days if self._closed(d, now) and (d in touched or not self._closed(d, before))])
+
+    def finish(self) -> list[dt.date]:
+        """Counts the days that are still open when the stream ends."""
+        clock = self._clock()
+        return self._count([d for d in self.days if not self._closed(d, clock)])
+
+    @property
+    def _slots(self) -> str:
+        return os.path.join(self.out, "slots")
+
+    def _count(self, days: list[dt.date]) -> list[dt.date]:
+        """Replaces the counts of ``days``; a count is null where its feed has no row."""
+        slots = self.spark.read.schema(SLOTS_SCHEMA).parquet(self._slots).filter(F.col("read_date").isin(days))
+        hes, mdm = (F.col("feed") == feed for feed in ("hes", "mdm"))
+        counted = slots.select("read_date", "mtr_number", "feed", "slot").distinct().groupBy("read_date", "mtr_number").agg(
+            F.when(F.count_if(hes) > 0, F.count(F.when(hes, F.col("slot")))).alias("hes_cnt"),
+            F.when(F.count_if(mdm) > 0, F.count(F.when(mdm, F.col("slot")))).alias("blp_cnt"),
+        )
+        replace_partitions(restrict_to_keys(counted, self.active), os.path.join(self.out, "counts"))
+        return days
+
+
+def read_closed_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``(read_date, mtr_number, hes_cnt, blp_cnt)`` of every counted day."""
+    return spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(out, "counts")).select("read_date", "mtr_number", "hes_cnt", "blp_cnt")

@@ -4,38 +4,33 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterqa import schemas
 from meterqa.operators.counts import number_rows_per_day
-from meterqa.plans.validation import restrict_to_keys
 from meterqa.operators.filters import active_keys, filter_successful, filter_time_range, incomplete_condition
+from meterqa.operators.sinks import read_days, replace_days
+from meterqa.plans.validation import restrict_to_keys
 from meterqa.rules import ValidationRules
 from meterqa.streaming import daily_counts as dc
-from meterqa.streaming.sinks import BATCH_COL, append_to_parquet, merge_batch_by_day, run_available
+from meterqa.streaming.sinks import BATCH_COL, append_to_parquet, merge_batch_by_day, run_available, write_batch_partials
 
 LATE_ALERT_HOURS = 24
+UPSERT_SLOTS_SCHEMA = f"mtr_number string, meter_time timestamp_ntz, read_date date, {BATCH_COL} int"
 DEDUP_KEYS = ("meter_number", "meter_time", "status", "status_message")
 
 
-def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Replace this micro-batch's own output folder, so a replayed batch is written once."""
-    df.write.mode("overwrite").parquet(os.path.join(out, f"{BATCH_COL}={int(batch_id)}"))
-
-
-def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
-    """Rows written by per-batch sinks, without the batch column."""
-    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
-
+def _follow(events: DataFrame, days: dc.ClosedDays, checkpoint: str, emitted: Callable[[list[dt.date]], None] = lambda days: None) -> None:
+    """Runs a stream of ``events`` to its end; ``emitted`` gets the days whenever some were counted."""
 
-def _closed_counts_sink(out: str, column: str, active: DataFrame):
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        days = dc.combine_closed(batch, active)
-        _write_batch(days.filter(F.col(column).isNotNull()).select("read_date", "mtr_number", column), out, batch_id)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        emitted(days.fold(batch, batch_id))
 
-    return emit
+    run_available(events.writeStream.foreachBatch(fold), checkpoint)
+    emitted(days.finish())
 
 
 def stream_hes_daily_counts(
@@ -47,10 +42,9 @@ def stream_hes_daily_counts(
     out: str,
     checkpoint: str,
 ) -> None:
-    """Append each closed day's HES counts per active meter to ``out``."""
-    active = active_keys(registry, rules)
-    closed = dc.closed_meter_days(dc.hes_events(hes_stream, start, end, rules))
-    run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "hes_cnt", active)), checkpoint)
+    """Keep each closed day's HES counts per active meter in ``out``."""
+    days = dc.ClosedDays(hes_stream.sparkSession, out, ("hes",), active_keys(registry, rules), start, end)
+    _follow(dc.hes_events(hes_stream, start, end, rules), days, checkpoint)
 
 
 def stream_mdm_daily_counts(
@@ -62,10 +56,14 @@ def stream_mdm_daily_counts(
     out: str,
     checkpoint: str,
 ) -> None:
-    """Append each closed day's MDM counts per active meter to ``out``."""
-    active = active_keys(registry, rules)
-    closed = dc.closed_meter_days(dc.mdm_events(mdm_stream, start, end))
-    run_available(closed.writeStream.outputMode("append").foreachBatch(_closed_counts_sink(out, "blp_cnt", active)), checkpoint)
+    """Keep each closed day's MDM counts per active meter in ``out``."""
+    days = dc.ClosedDays(mdm_stream.sparkSession, out, ("mdm",), active_keys(registry, rules), start, end)
+    _follow(dc.mdm_events(mdm_stream, start, end), days, checkpoint)
+
+
+def read_stream_counts(spark: SparkSession, out: str, column: str) -> DataFrame:
+    """The counts a stream has stored: ``column`` is ``hes_cnt`` or ``blp_cnt``."""
+    return dc.read_closed_counts(spark, out).filter(F.col(column).isNotNull()).select("read_date", "mtr_number", column)
 
 
 def stream_incomplete_meters(
@@ -78,32 +76,23 @@ def stream_incomplete_meters(
     out: str,
     checkpoint: str,
 ) -> None:
-    """Append each day's exceptions once both feeds have closed it.
-
-    A whole day closes in one micro-batch, so numbering the batch's
-    exceptions per day gives the final ``rn``. Each batch writes its own
-    partition, replaced if the batch is replayed.
-    """
-    active = active_keys(registry, rules)
+    """Store each day's exceptions once both feeds have closed it, and again if readings of it turn up later."""
+    spark = hes_stream.sparkSession
     events = dc.hes_events(hes_stream, start, end, rules).unionByName(dc.mdm_events(mdm_stream, start, end))
-    closed = dc.closed_meter_days(events)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        days = dc.combine_closed(batch, active)
-        listed = days.filter(
-            F.col("hes_cnt").isNotNull()
-            & F.col("blp_cnt").isNotNull()
-            & incomplete_condition(F.col("blp_cnt"), rules.complete_counts)
-        )
-        numbered = number_rows_per_day(listed.select("read_date", "mtr_number"))
-        _write_batch(numbered, out, batch_id)
 
-    run_available(closed.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    def list_exceptions(days: list[dt.date]) -> None:
+        counts = dc.read_closed_counts(spark, out).filter(F.col("read_date").isin(days) & F.col("hes_cnt").isNotNull())
+        listed = counts.filter(incomplete_condition(F.col("blp_cnt"), rules.complete_counts))
+        if days:
+            replace_days(number_rows_per_day(listed.select("read_date", "mtr_number")), os.path.join(out, "exceptions"), days)
+
+    days = dc.ClosedDays(spark, out, ("hes", "mdm"), active_keys(registry, rules), start, end)
+    _follow(events, days, checkpoint, list_exceptions)
 
 
 def read_stream_exceptions(spark: SparkSession, out: str) -> DataFrame:
     """The exceptions a :func:`stream_incomplete_meters` run has stored."""
-    return read_batches(spark, out, schemas.EXCEPTIONS)
+    return read_days(spark, os.path.join(out, "exceptions"), schemas.EXCEPTIONS)
 
 
 def stream_late_reading_alerts(hes_stream: DataFrame, out: str, checkpoint: str, hours: int = LATE_ALERT_HOURS) -> None:
@@ -156,33 +145,30 @@ def stream_upsert_daily_counts(
     out: str,
     checkpoint: str,
 ) -> None:
-    """Keep ``out/counts`` equal to the HES daily counts of all rows seen so far.
+    """Keep the counts in ``out`` equal to the HES daily counts of all rows seen so far.
 
-    Each micro-batch stores its distinct counted readings as partials, then
-    the counts of the days it touched are recomputed from all partials of
-    those days and merged into the stored table by (read_date, mtr_number).
-    Untouched days are never rewritten.
+    Each micro-batch stores its distinct counted readings, then new counts of
+    the meter-days it touched; nothing stored before is rewritten. The latest
+    count of a meter-day is the valid one, see :func:`read_upserted_counts`.
     """
-    partials = os.path.join(out, "slots")
-    target = os.path.join(out, "counts")
+    partials, keys = os.path.join(out, "slots"), ["read_date", "mtr_number"]
     active = active_keys(registry, rules)
 
-    def consolidate(slots: DataFrame) -> DataFrame:
-        return slots.groupBy("read_date", "mtr_number").agg(F.count_distinct("meter_time").alias("hes_cnt"))
-
     def fold(batch: DataFrame, batch_id: int) -> None:
         counted = filter_successful(filter_time_range(batch, "meter_time", start, end), rules).select(
-            F.col("meter_number").alias("mtr_number"), "meter_time", F.to_date("meter_time").alias("read_date")
+            F.to_date("meter_time").alias("read_date"), F.col("meter_number").alias("mtr_number"), "meter_time"
         )
-        slots = restrict_to_keys(counted.filter(F.col("mtr_number").isNotNull()).distinct(), active).select(
-            "mtr_number", "meter_time", "read_date"
-        )
-        merge_batch_by_day(slots, batch_id, partials, target, consolidate)
+        write_batch_partials(counted.filter(F.col("mtr_number").isNotNull()).distinct(), partials, batch_id)
+        slots = batch.sparkSession.read.schema(UPSERT_SLOTS_SCHEMA).parquet(partials)
+        touched = restrict_to_keys(slots.filter(F.col(BATCH_COL) == batch_id).select(*keys).distinct(), active)
+        days = [row.read_date for row in touched.select("read_date").distinct().collect()]
+        counts = slots.filter(F.col("read_date").isin(days)).groupBy(*keys).agg(F.count_distinct("meter_time").alias("hes_cnt"))
+        counts.join(touched, keys).write.mode("overwrite").parquet(os.path.join(out, "counts", f"{BATCH_COL}={batch_id}"))
 
     run_available(hes_stream.writeStream.foreachBatch(fold), checkpoint)
 
 
 def read_upserted_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(schemas.HES_COUNTS).parquet(os.path.join(out, "counts")).select(
-        "read_date", "mtr_number", "hes_cnt"
-    )
+    """The latest stored count of every meter-day."""
+    versions = spark.read.schema(f"read_date date, mtr_number string, hes_cnt long, {BATCH_COL} int").parquet(os.path.join(out, "counts"))
+    return versions.groupBy("read_date", "mtr_number").agg(F.max_by("hes_cnt", BATCH_COL).alias("hes_cnt"))

@@ -38,18 +38,22 @@ def append_to_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: t
     return run_available(writer, checkpoint)
 
 
-def write_batch_partials(batch: DataFrame, partials: str, batch_id: int) -> None:
-    """Replace this batch's partials (one partition per touched day)."""
+def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...] = ("read_date",)) -> None:
+    """Write ``df``, replacing the partitions of ``target`` it has rows for."""
     (
-        batch.withColumn(BATCH_COL, F.lit(int(batch_id)))
-        .hint("rebalance", "read_date")
+        df.hint("rebalance", partition_by[0])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("read_date", BATCH_COL)
-        .parquet(partials)
+        .partitionBy(*partition_by)
+        .parquet(target)
     )
 
 
+def write_batch_partials(batch: DataFrame, partials: str, batch_id: int) -> None:
+    """Replace this batch's partials (one partition per touched day)."""
+    replace_partitions(batch.withColumn(BATCH_COL, F.lit(int(batch_id))), partials, ("read_date", BATCH_COL))
+
+
 def read_partials(spark: SparkSession, partials: str, days) -> DataFrame | None:
     try:
         df = spark.read.parquet(partials)
@@ -79,11 +83,5 @@ def merge_batch_by_day(
         return []
     stored = read_partials(spark, partials, days)
     merged = consolidate(stored.drop(BATCH_COL))
-    (
-        merged.hint("rebalance", "read_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("read_date")
-        .parquet(target)
-    )
+    replace_partitions(merged, target)
     return days

@@ -1,4 +1,4 @@
-"""Streams fed in arrival order over several files, stopped and resumed from their checkpoint."""
+"""Streams fed over several files, in and out of arrival order, stopped and resumed from their checkpoint."""
 
 import os
 import time
@@ -17,40 +17,50 @@ from tests.oracle import assert_matches_sql
 CHUNKS = 4
 
 
-def _stage(tables_dir, folder, name, order_col, first, last):
+def _stage(tables_dir, folder, name, order_col, first, last, shuffled=False):
     df = pd.read_parquet(os.path.join(tables_dir, f"{name}.parquet")).sort_values(order_col, kind="stable")
     parts = [df.iloc[i * len(df) // CHUNKS:(i + 1) * len(df) // CHUNKS] for i in range(CHUNKS)]
-    for i in range(first, last):
+    for i in [(k + 1) % CHUNKS if shuffled else k for k in range(first, last)]:
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         parts[i].to_parquet(path, index=False)
         t = time.time() + i
         os.utime(path, (t, t))
 
 
-@pytest.mark.parametrize("kind", ["hes_counts", "upsert", "dedup"])
+@pytest.mark.parametrize("kind", ["hes_counts", "hes_counts_out_of_order", "exceptions_out_of_order", "upsert", "dedup"])
 def test_resume_from_checkpoint(spark, sf001, scratch_dir, kind):
     feed = os.path.join(scratch_dir, "feed")
+    mdm_feed = os.path.join(scratch_dir, "mdm")
     os.makedirs(feed)
+    os.makedirs(mdm_feed)
+    shuffled = kind.endswith("out_of_order")
     out = os.path.join(scratch_dir, "out")
     ck = os.path.join(scratch_dir, "ck")
     registry = std.tables(spark, sf001).meter_master
 
     def run():
         hes = read_feed_stream(spark, feed, schemas.HES_READINGS, max_files_per_trigger=1)
-        if kind == "hes_counts":
+        if kind.startswith("hes_counts"):
             sj.stream_hes_daily_counts(hes, registry, std.START, std.END, std.RULES, out, ck)
+        elif kind.startswith("exceptions"):
+            mdm = read_feed_stream(spark, mdm_feed, schemas.MDM_READINGS, max_files_per_trigger=1)
+            sj.stream_incomplete_meters(hes, mdm, registry, std.START, std.END, std.RULES, out, ck)
         elif kind == "upsert":
             sj.stream_upsert_daily_counts(hes, registry, std.START, std.END, std.RULES, out, ck)
         else:
             sj.stream_dedup_hes_readings(hes, out, ck)
 
-    _stage(sf001, feed, "hes_readings", "received_at", 0, 2)
+    _stage(sf001, feed, "hes_readings", "received_at", 0, 2, shuffled)
+    _stage(sf001, mdm_feed, "mdm_readings", "load_ts", 0, 2, shuffled)
     run()
-    _stage(sf001, feed, "hes_readings", "received_at", 2, CHUNKS)
+    _stage(sf001, feed, "hes_readings", "received_at", 2, CHUNKS, shuffled)
+    _stage(sf001, mdm_feed, "mdm_readings", "load_ts", 2, CHUNKS, shuffled)
     run()
     run()
-    if kind == "hes_counts":
-        result, sql = sj.read_batches(spark, out, schemas.HES_COUNTS), streams.STREAM_HES_DAILY_COUNTS_SQL
+    if kind.startswith("hes_counts"):
+        result, sql = sj.read_stream_counts(spark, out, "hes_cnt"), streams.STREAM_HES_DAILY_COUNTS_SQL
+    elif kind.startswith("exceptions"):
+        result, sql = sj.read_stream_exceptions(spark, out), streams.STREAM_INCOMPLETE_METERS_SQL
     elif kind == "upsert":
         result, sql = sj.read_upserted_counts(spark, out), HES_DAILY_COUNTS_SQL
     else:
