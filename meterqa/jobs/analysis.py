@@ -239,7 +239,7 @@ def _base(spark: SparkSession, tables_dir: str):
 
 def _with_exceptions(spark: SparkSession, tables_dir: str):
     t, active, hes, mdm = _base(spark, tables_dir)
-    return t, active, hes, mdm, v.incomplete_meters(hes, mdm, std.RULES)
+    return t, active, hes, mdm, v.exception_days(hes, mdm, std.RULES)
 
 
 def hes_mdm_meter_day_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +272,8 @@ def mdm_slots_without_hes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exceptions_with_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exceptions with both counts, the band and the vendor code."""
-    t, _, hes, mdm, exc = _with_exceptions(spark, tables_dir)
+    t, _, hes, mdm = _base(spark, tables_dir)
+    exc = v.incomplete_meters(hes, mdm, std.RULES)
     return reconciliation.exceptions_with_context(exc, hes, mdm, t.meter_master, t.hes_vendors, std.RULES)
 
 

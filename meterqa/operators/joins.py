@@ -9,12 +9,22 @@ joined with skewed partitions split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterqa.functions.dates import parse_day_key
 
 METER_PARTS = 16
+# Meter numbers that are broadcast at most, some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def _dealt(readings: DataFrame, per_meter: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """``per_meter`` with a row for each of ``METER_PARTS`` parts, and the condition that meets readings with one of them."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(METER_PARTS - 1)))
+    keys = per_meter.withColumnRenamed("mtr_number", "_meter").withColumn("_part", parts)
+    part = F.pmod(F.xxhash64(*readings.columns), F.lit(METER_PARTS)).cast("int")
+    return keys, (F.col(key) == F.col("_meter")) & (part == F.col("_part"))
 
 
 def semi_join_active(
@@ -26,23 +36,31 @@ def semi_join_active(
     listed once for each part. Where the keys are too many to broadcast, a
     meter with a large share of all readings so spreads over that many tasks.
     """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(METER_PARTS - 1)))
-    keys = active.select(F.col("mtr_number").alias("_active_key"), parts.alias("_active_part"))
-    part = F.pmod(F.xxhash64(*readings.columns), F.lit(METER_PARTS)).cast("int")
-    return readings.join(keys, (F.col(key) == F.col("_active_key")) & (part == F.col("_active_part")), "left_semi")
+    keys, same = _dealt(readings, active.select("mtr_number"), key)
+    return readings.join(keys, same, "left_semi")
+
+
+def look_up_meters(readings: DataFrame, per_meter: DataFrame, key: str = "mtr_number") -> DataFrame:
+    """All readings, with the columns that ``per_meter`` has for their meter, else nulls.
+
+    ``per_meter`` has one row for each ``mtr_number``. Meters are dealt into
+    parts as in :func:`semi_join_active`.
+    """
+    keys, same = _dealt(readings, per_meter, key)
+    return readings.join(keys, same, "left").drop("_meter", "_part")
 
 
 def broadcast_join_active(
-    readings: DataFrame, active: DataFrame, key: str = "mtr_number"
+    readings: DataFrame, active: DataFrame, key: str = "mtr_number", most: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """The same restriction as an inner join against a broadcast key set.
+    """The same restriction with a forced broadcast of the keys, if there are at most ``most``.
 
-    The key set is de-duplicated first so repeated registry rows cannot
-    multiply readings. Use only when the active set is known to fit in
-    executor memory; :func:`semi_join_active` lets the planner decide.
+    The keys are counted first; more of them are joined by :func:`semi_join_active`.
     """
-    keys = F.broadcast(active.select(F.col("mtr_number").alias("_active_key")).distinct())
-    return readings.join(keys, F.col(key) == F.col("_active_key"), "inner").drop("_active_key")
+    keys = active.select(F.col("mtr_number").alias("_active_key")).distinct()
+    if keys.limit(most + 1).count() > most:
+        return semi_join_active(readings, active, key)
+    return readings.join(F.broadcast(keys), F.col(key) == F.col("_active_key"), "inner").drop("_active_key")
 
 
 def semi_join_incomplete(hes: DataFrame, incomplete: DataFrame) -> DataFrame:

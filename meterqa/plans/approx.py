@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from meterqa.functions.dates import ntz_seconds_between
 from meterqa.operators.filters import filter_successful, filter_time_range
+from meterqa.operators.joins import look_up_meters
 from meterqa.rules import ValidationRules
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -161,7 +162,7 @@ def vendor_lateness_profile(
         .groupBy("mtr_number")
         .agg(F.min("vendor_id").alias("vendor_id"))
         .join(known, "vendor_id", "left")
-        .select(F.col("mtr_number").alias("meter_number"), "vendor_code")
+        .select("mtr_number", "vendor_code")
     )
     rows = filter_successful(filter_time_range(hes, "meter_time", start, end), rules).select(
         "meter_number",
@@ -170,7 +171,7 @@ def vendor_lateness_profile(
     )
     q = F.percentile_approx("lag", list(QUANTILES), accuracy)
     return (
-        rows.join(meter_vendor, "meter_number", "left")
+        look_up_meters(rows, meter_vendor, "meter_number")
         .groupBy("read_date", "vendor_code")
         .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
         .select(

@@ -120,16 +120,20 @@ def incomplete_mdm_counts(mdm_counts: DataFrame, rules: ValidationRules) -> Data
     return filter_incomplete(mdm_counts, "blp_cnt", rules.complete_counts)
 
 
+def exception_days(hes_counts: DataFrame, mdm_counts: DataFrame, rules: ValidationRules) -> DataFrame:
+    """``(read_date, mtr_number)`` in both counts whose MDM count is incomplete."""
+    incomplete = incomplete_mdm_counts(mdm_counts, rules).select("read_date", "mtr_number")
+    return hes_counts.select("read_date", "mtr_number").join(incomplete, ["read_date", "mtr_number"], "inner")
+
+
 def incomplete_meters(hes_counts: DataFrame, mdm_counts: DataFrame, rules: ValidationRules) -> DataFrame:
     """``(read_date, mtr_number, rn)``: the exception list.
 
-    Meter-days in both counts whose MDM count is incomplete, numbered per day
-    from 1 in binary meter order. The numbering runs after the filter and is
-    spread over range partitions, so no day is sorted in a single task.
+    The :func:`exception_days`, numbered per day from 1 in binary meter order.
+    The numbering is spread over range partitions, so no day is sorted in a
+    single task; use the plain list where the numbers are not needed.
     """
-    incomplete = incomplete_mdm_counts(mdm_counts, rules).select("read_date", "mtr_number")
-    listed = hes_counts.select("read_date", "mtr_number").join(incomplete, ["read_date", "mtr_number"], "inner")
-    return number_rows_per_day(listed).select("read_date", "mtr_number", "rn")
+    return number_rows_per_day(exception_days(hes_counts, mdm_counts, rules)).select("read_date", "mtr_number", "rn")
 
 
 def summary_from_counts(

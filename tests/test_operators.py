@@ -52,12 +52,20 @@ def test_semi_and_broadcast_joins_agree_and_never_multiply(spark, registry, read
     semi = sorted(map(tuple, joins.semi_join_active(readings, keys).collect()), key=str)
     bcast = sorted(map(tuple, joins.broadcast_join_active(readings, keys).collect()), key=str)
     assert semi == bcast
+    assert semi == sorted(map(tuple, joins.broadcast_join_active(readings, keys, most=1).collect()), key=str)
     assert [r[0] for r in semi].count("A1") == 3
     assert {r[0] for r in semi} == {"A1", "F6", "a1"}
     renamed = readings.withColumnRenamed("mtr_number", "meter_number")
     assert joins.semi_join_active(renamed, keys, key="meter_number").count() == len(semi)
 
 
+def test_meter_lookup_keeps_every_reading(spark):
+    readings = spark.createDataFrame([("A1", 1), ("A1", 1), ("a1", 2), (None, 3)], "mtr_number string, n int")
+    vendors = spark.createDataFrame([("A1", "x"), ("B2", None)], "mtr_number string, vendor string")
+    found = sorted(map(tuple, joins.look_up_meters(readings.withColumnRenamed("mtr_number", "m"), vendors, "m").collect()), key=str)
+    assert found == [("A1", 1, "x"), ("A1", 1, "x"), ("a1", 2, None), (None, 3, None)]
+
+
 def test_large_registry_spreads_a_hot_meter(spark):
     # Without a broadcast, one meter's readings must not all meet in one task.
     hot = spark.range(2000).select(F.lit("A1").alias("mtr_number"), "id")

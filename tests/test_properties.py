@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from meterqa.jobs import analysis
 from meterqa.jobs import standard as std
 from meterqa.operators.filters import active_meters, incomplete_condition
 from meterqa.plans import validation as v
@@ -101,3 +102,9 @@ def test_large_registry_plan_joins_after_aggregating(spark, sf001):
             assert plan.index("SortMergeJoin") < plan.index("count(distinct")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_only_numbered_lists_are_sorted_across_tasks(spark, sf001):
+    assert "rangepartitioning" in _plan(analysis.exceptions_with_context(spark, sf001))
+    for job in (analysis.incomplete_streaks, analysis.feeder_daily_completeness, analysis.exception_band_summary):
+        assert "rangepartitioning" not in _plan(job(spark, sf001))
