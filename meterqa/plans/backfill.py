@@ -14,13 +14,13 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterqa import schemas
-from meterqa.functions.dates import date_spine, day_key, days_between
+from meterqa.functions.dates import date_spine, day_bounds, day_key, days_between
 from meterqa.operators.counts import run_summary
-from meterqa.operators.filters import active_keys
+from meterqa.operators.filters import active_keys, filter_day_keys
 from meterqa.operators.sinks import day_table_names, read_days, replace_days, route_by_day
 from meterqa.plans import validation as v
 from meterqa.rules import ValidationRules
@@ -57,6 +57,17 @@ class OutputStore:
         )
 
 
+def on_days(ts_col: str, days: list[dt.date]) -> Column:
+    """Whether a time lies on one of ``days``: a time range for each run of them, by which a scan can skip data."""
+    found, first = F.lit(False), None
+    for day in sorted(days):
+        first = first or day
+        if day + dt.timedelta(days=1) not in days:
+            lo, hi = day_bounds(first, day)
+            found, first = found | ((F.col(ts_col) >= lo) & (F.col(ts_col) < hi)), None
+    return found
+
+
 def compute_outputs(
     tables: MeterTables,
     start: dt.date | str,
@@ -67,15 +78,16 @@ def compute_outputs(
     """Checkpointed HES counts, MDM counts and exceptions of the range.
 
     Each feed is scanned once for the whole range. With ``days`` only those
-    days are kept (every output is day-local, so other days cannot affect
+    days are read (every output is day-local, so other days cannot affect
     them).
     """
     active = active_keys(tables.meter_master, rules)
-    hes = v.hes_daily_counts(tables.hes_readings, active, start, end, rules)
-    mdm = v.mdm_daily_counts(tables.mdm_readings, active, start, end)
+    readings, stored = tables.hes_readings, tables.mdm_readings
     if days is not None:
-        hes = hes.filter(F.col("read_date").isin(days))
-        mdm = mdm.filter(F.col("read_date").isin(days))
+        readings = readings.filter(on_days("meter_time", days))
+        stored = filter_day_keys(stored, "lp_date", map(day_key, days))
+    hes = v.hes_daily_counts(readings, active, start, end, rules)
+    mdm = v.mdm_daily_counts(stored, active, start, end)
     hes = hes.checkpoint(eager=True)
     mdm = mdm.checkpoint(eager=True)
     exc = v.incomplete_meters(hes, mdm, rules).checkpoint(eager=True)

@@ -119,3 +119,10 @@ def test_read_days_prunes_partitions(spark, sf0001, scratch_dir):
     df = read_days(spark, store.exceptions, schemas.EXCEPTIONS, [dt.date(2024, 2, 29)])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "read_date" in plan
+
+
+def test_only_the_named_days_are_read(spark):
+    days = [dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 4)]
+    times = [dt.datetime(2024, 2, 27, 23, 59), dt.datetime(2024, 2, 28), dt.datetime(2024, 2, 29, 23, 59), dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 4, 12), None]
+    rows = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    assert sorted(r.t for r in rows.filter(b.on_days("t", days)).collect()) == [times[1], times[2], times[4]]
