@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterqa.llm import decontamination, line_dedup, near_duplicates, personal_data, quality, sharding, tokenization, toxicity, url_filters
+from meterqa.llm import decontamination, languages, line_dedup, near_duplicates, personal_data, quality, sharding, tokenization, toxicity, url_filters
 from meterqa.sources.tables import read_table
 
 # Shards of the training corpus.
@@ -88,3 +88,11 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").filter(~held_out)
     scored = toxicity.score_toxicity(documents, "doc_id", "text", labels, "toxic")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def predict_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out from training."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    judged = languages.identify_languages(documents, "text", "lang", ~held_out)
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
