@@ -8,16 +8,14 @@ import os
 
 import duckdb
 
-TABLES = ("meter_master", "hes_readings", "mdm_readings", "hes_vendors", "meter_entry_types")
-
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
-        for name in TABLES:
-            path = os.path.join(tables_dir, f"{name}.parquet")
-            if os.path.exists(path):
-                con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        for file in os.listdir(tables_dir):
+            name, kind = os.path.splitext(file)
+            if kind == ".parquet":
+                con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, file)}')")
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
         return cols, cur.fetchall()
