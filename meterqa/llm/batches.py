@@ -20,8 +20,10 @@ TextColumns = Callable[[list[bytes]], list[pa.Array]]
 
 
 def slices(batch: pa.RecordBatch, text: int, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of rows whose texts add up to about ``max_bytes``."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    """Cuts a batch into runs of rows whose texts, or lists of 8-byte numbers, add up to about ``max_bytes``."""
+    column = batch.column(text)
+    lengths = pc.multiply(pc.list_value_length(column), 8) if pa.types.is_list(column.type) else pc.binary_length(column)
+    sizes = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // max_bytes
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterqa.llm import decontamination, languages, line_dedup, near_duplicates, personal_data, quality, sharding, tokenization, toxicity, url_filters
+from meterqa.llm import decontamination, languages, line_dedup, near_duplicates, personal_data, phrases, quality, sharding, tokenization, toxicity, url_filters
 from meterqa.sources.tables import read_table
 
 # Shards of the training corpus.
@@ -96,3 +96,8 @@ def predict_document_languages(spark: SparkSession, tables_dir: str) -> DataFram
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     judged = languages.identify_languages(documents, "text", "lang", ~held_out)
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def mine_document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 best phrases of two to four words, with their counts."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"), "lang", "text")
