@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from meterqa.jobs.standard import new_run_dir
 from meterqa.llm.batches import COUNTED_BYTES, slices, utf8_texts
-from meterqa.operators.counts import number_rows
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -67,11 +66,21 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def ranked(counts: DataFrame) -> DataFrame:
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def ranked(counts: DataFrame, folder: str) -> DataFrame:
     """``counts`` with ``id``: 0 for the most frequent row, 1 for the next, and so on."""
     keys = [c for c in counts.columns if c != "n"]
-    order = F.struct((-F.col("n")).alias("n"), *keys)
-    return number_rows(counts.withColumn("_order", order), "_order", "id").withColumn("id", F.col("id") - 1).drop("_order")
+    # The part of the sorted rows, and the place in it; stored, since another run may cut the parts elsewhere.
+    placed = counts.orderBy(F.desc("n"), *keys).withColumn("place", F.monotonically_increasing_id())
+    placed = stored(placed, f"{folder}-placed").withColumn("part", F.shiftright("place", 33))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.count("*").alias("size")).select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("earlier"))
+    place = F.col("place") - F.shiftleft("part", 33)
+    return stored(placed.join(F.broadcast(parts), "part").select(*counts.columns, (F.col("earlier") + place).alias("id")), folder)
 
 
 def blocks(table: DataFrame) -> list[DataFrame]:
@@ -79,18 +88,13 @@ def blocks(table: DataFrame) -> list[DataFrame]:
     return [table.filter(F.col("id").between(first, first + MAX_SYMBOLS - 1)) for first in range(0, max(table.count(), 1), MAX_SYMBOLS)]
 
 
-def stored(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
-def as_lists(values: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
+def as_column(values: list[np.ndarray]) -> pa.Array:
+    """Ids of each row as 8-byte numbers in a binary column, which passes through Spark in one piece."""
+    return pa.array([v.astype(np.int64, copy=False).tobytes() for v in values], pa.binary())
 
 
 def as_arrays(column: pa.Array) -> list[np.ndarray | None]:
-    return [x.values.to_numpy(zero_copy_only=False) if x.is_valid else None for x in column]
+    return [np.frombuffer(x.as_buffer(), np.int64) if x.is_valid else None for x in column]
 
 
 def merged(new: np.ndarray, before: np.ndarray | None) -> np.ndarray:
@@ -100,7 +104,7 @@ def merged(new: np.ndarray, before: np.ndarray | None) -> np.ndarray:
 
 def encode_words(docs: DataFrame, words: DataFrame, folder: str) -> DataFrame:
     """(words): the word ids of each text in order, -1 for breaks and rarer words."""
-    done, parts = docs.withColumn("words", F.lit(None).cast("array<long>")), blocks(words)
+    done, parts = docs.withColumn("words", F.lit(None).cast("binary")), blocks(words)
     for number, block in enumerate(parts, 1):
         sent = docs.sparkSession.sparkContext.broadcast(block.toArrow())
         kept = ["lang", "text"] if number < len(parts) else []
@@ -115,9 +119,9 @@ def encode_words(docs: DataFrame, words: DataFrame, folder: str) -> DataFrame:
                     for lang, text, before in zip(part.column(0).to_pylist(), utf8_texts(part.column(1)), as_arrays(part.column(2))):
                         known = ids.get(lang, {})
                         found.append(merged(np.array([known.get(w, -1) for w in piece_words(text)], np.int64), before))
-                    yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], as_lists(found)], [*kept, "words"])
+                    yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], as_column(found)], [*kept, "words"])
 
-        done = stored(done.mapInArrow(run, ", ".join([*(f"{c} string" for c in kept), "words array<long>"])), f"{folder}/words-{number}")
+        done = stored(done.mapInArrow(run, ", ".join([*(f"{c} string" for c in kept), "words binary"])), f"{folder}/words-{number}")
     return done
 
 
@@ -155,7 +159,7 @@ def pair_counts(runs: DataFrame, length: int) -> DataFrame:
 
 def encode_pairs(runs: DataFrame, pairs: DataFrame, length: int, folder: str) -> DataFrame:
     """``runs`` with the ids of the phrases of ``length`` words in place of those of one word less."""
-    done, parts = runs.withColumn("longer", F.lit(None).cast("array<long>")), blocks(pairs)
+    done, parts = runs.withColumn("longer", F.lit(None).cast("binary")), blocks(pairs)
     for number, block in enumerate(parts, 1):
         first, second, ids = (block.toArrow().column(c).to_numpy() for c in ("first", "second", "id"))
         keys = (first << WORD_BITS) | second
@@ -173,23 +177,22 @@ def encode_pairs(runs: DataFrame, pairs: DataFrame, length: int, folder: str) ->
                         longer = np.full(len(words), -1, np.int64)
                         longer[at] = np.where(keys[place] == wanted, ids[place], -1)
                         found.append(merged(longer, before))
-                    yield pa.RecordBatch.from_arrays([*part.columns[:2], as_lists(found)], ["words", "starts", "longer"])
+                    yield pa.RecordBatch.from_arrays([*part.columns[:2], as_column(found)], ["words", "starts", "longer"])
 
-        done = stored(done.mapInArrow(run, "words array<long>, starts array<long>, longer array<long>"), f"{folder}/starts-{length}-{number}")
+        done = stored(done.mapInArrow(run, "words binary, starts binary, longer binary"), f"{folder}/starts-{length}-{number}")
     return done.select("words", F.col("longer").alias("starts"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, n) of all phrases of up to ``max_words`` words, and (lang, total) words."""
     counts = stored(count_words(docs), f"{folder}/counts")
-    words = stored(ranked(counts.filter(F.col("n") >= min_count)), f"{folder}/vocabulary")
+    words = ranked(counts.filter(F.col("n") >= min_count), f"{folder}/vocabulary")
     runs = encode_words(docs, words, folder).withColumn("starts", F.col("words"))
     shorter = words.select("id", "lang", F.col("word").alias("phrase"), "n")
     found = shorter.withColumn("size", F.lit(1))
     last = words.select(F.col("id").alias("second"), "word")
     for length in range(2, max_words + 1):
-        cells = stored(pair_counts(runs, length).filter(F.col("n") >= min_count), f"{folder}/cells-{length}")
-        pairs = stored(ranked(cells), f"{folder}/pairs-{length}")
+        pairs = ranked(pair_counts(runs, length).filter(F.col("n") >= min_count), f"{folder}/pairs-{length}")
         if length < max_words:
             runs = encode_pairs(runs, pairs, length, folder)
         named = pairs.join(shorter.select(F.col("id").alias("first"), "lang", "phrase"), "first").join(last, "second")

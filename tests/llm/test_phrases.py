@@ -65,3 +65,10 @@ def test_no_frequent_phrase(spark):
     df = spark.createDataFrame([("en", "one two three")], "lang string, text string")
     assert phrases.mine_phrases(df, "lang", "text").count() == 0
     assert phrases.mine_phrases(df.limit(0), "lang", "text").count() == 0
+
+
+def test_ids_follow_frequency(spark, scratch_dir):
+    counts = spark.range(300_000).selectExpr("id * 7919 % 300007 as first", "'x' as second", "id % 1000 as n").repartition(9)
+    rows = phrases.ranked(counts, f"{scratch_dir}/ranked").orderBy("id").toPandas()
+    assert (rows.id == range(300_000)).all() and rows.n.is_monotonic_decreasing
+    assert rows["first"].is_unique
