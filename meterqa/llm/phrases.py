@@ -4,7 +4,7 @@ Frequent words get ids in order of frequency, each language its own. Texts
 become runs of ids, cut at punctuation and at rarer words, which no frequent
 phrase can hold. A pair of neighbouring ids is a cell of a square table. Cells
 of the most frequent ids are counted in a dense tile, addressed directly; the
-others as sorted coordinates. Frequent pairs then get ids of their own, in
+others as sorted coordinates, which are dealt into parts by their hash. Frequent pairs then get ids of their own, in
 order of frequency, and are paired with the word that follows: this counts
 phrases of three words, and once more those of four.
 
@@ -36,6 +36,8 @@ SCORE_SCALE = 2_000_000
 MAX_SYMBOLS = 500_000
 # Ids counted in the dense tile.
 TILE = 1_024
+# Words whose pairs are added up in one part, as sorted coordinates.
+PART_PAIRS = 2_000_000
 # A pair is one number: the id of a phrase, then that of a word, which takes 31 bits.
 WORD_BITS = 31
 LAST_WORD = (1 << WORD_BITS) - 1
@@ -132,15 +134,23 @@ def neighbours(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     return at, (starts[at] << WORD_BITS) | words[at + length - 1]
 
 
-def pair_counts(runs: DataFrame, length: int) -> DataFrame:
-    """(first, second, n): phrases of ``length`` words as the id of all but the last word and the id of that.
+def cells_by_part(pairs: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A row for each part that some of the pairs belong to, with these pairs and their counts."""
+    part = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    names, starts = np.unique(part[order], return_index=True)
+    columns = [[c.tobytes() for c in np.split(column[order], starts[1:])][: len(names)] for column in (pairs, n)]
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *(pa.array(c, pa.binary()) for c in columns)], ["part", "pairs", "counts"])
+
+
+def frequent_pairs(runs: DataFrame, length: int, min_count: int, total: int) -> DataFrame:
+    """(first, second, n): frequent phrases of ``length`` words as the id of all but the last word and the id of that.
 
     ``runs`` has the ``words`` and, at each place, the id of the phrase of one
-    word less that starts there.
+    word less that starts there. Each task counts what it reads; the counts
+    are added up in parts of about ``PART_PAIRS`` of the ``total`` words.
     """
-
-    def cells(pairs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (pairs >> WORD_BITS, pairs & LAST_WORD, n)], ["first", "second", "n"])
+    parts = total // PART_PAIRS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = np.zeros(TILE * TILE, np.int64)
@@ -150,11 +160,20 @@ def pair_counts(runs: DataFrame, length: int) -> DataFrame:
                 first, second = pairs >> WORD_BITS, pairs & LAST_WORD
                 dense = (first < TILE) & (second < TILE)
                 tile += np.bincount(first[dense] * TILE + second[dense], minlength=TILE * TILE)
-                yield cells(*np.unique(pairs[~dense], return_counts=True))
+                yield cells_by_part(*np.unique(pairs[~dense], return_counts=True), parts)
         used = np.flatnonzero(tile)
-        yield cells((used // TILE << WORD_BITS) | used % TILE, tile[used])
+        yield cells_by_part((used // TILE << WORD_BITS) | used % TILE, tile[used], parts)
+
+    def add_up(part: pa.Table) -> pa.Table:
+        pairs, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.int64) for c in ("pairs", "counts"))
+        order = np.argsort(pairs, kind="stable")
+        found, starts = np.unique(pairs[order], return_index=True)
+        sums = np.add.reduceat(n[order], starts)
+        kept = sums >= min_count
+        return pa.table({"first": found[kept] >> WORD_BITS, "second": found[kept] & LAST_WORD, "n": sums[kept]})
 
-    return runs.mapInArrow(count, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    counted = runs.mapInArrow(count, "part long, pairs binary, counts binary")
+    return counted.groupBy("part").applyInArrow(add_up, "first long, second long, n long")
 
 
 def encode_pairs(runs: DataFrame, pairs: DataFrame, length: int, folder: str) -> DataFrame:
@@ -186,13 +205,14 @@ def encode_pairs(runs: DataFrame, pairs: DataFrame, length: int, folder: str) ->
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, n) of all phrases of up to ``max_words`` words, and (lang, total) words."""
     counts = stored(count_words(docs), f"{folder}/counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
     words = ranked(counts.filter(F.col("n") >= min_count), f"{folder}/vocabulary")
     runs = encode_words(docs, words, folder).withColumn("starts", F.col("words"))
     shorter = words.select("id", "lang", F.col("word").alias("phrase"), "n")
     found = shorter.withColumn("size", F.lit(1))
     last = words.select(F.col("id").alias("second"), "word")
     for length in range(2, max_words + 1):
-        pairs = ranked(pair_counts(runs, length).filter(F.col("n") >= min_count), f"{folder}/pairs-{length}")
+        pairs = ranked(frequent_pairs(runs, length, min_count, total), f"{folder}/pairs-{length}")
         if length < max_words:
             runs = encode_pairs(runs, pairs, length, folder)
         named = pairs.join(shorter.select(F.col("id").alias("first"), "lang", "phrase"), "first").join(last, "second")

@@ -51,6 +51,7 @@ def made_up_docs():
 def test_equals_counting_every_phrase(spark, made_up_docs, monkeypatch, at_once):
     # A small tile and small blocks, so that both ways of counting and several passes are used.
     monkeypatch.setattr(phrases, "TILE", 16)
+    monkeypatch.setattr(phrases, "PART_PAIRS", 9_000)
     monkeypatch.setattr(phrases, "MAX_SYMBOLS", at_once)
     docs = made_up_docs if at_once > 100 else made_up_docs[-3:] + [(lang, text[:200]) for lang, text in made_up_docs[:240:6] if text]
     df = spark.createDataFrame([(*d, 1, 2) for d in docs], "tongue string, body string, n long, score int").repartition(5)
