@@ -38,9 +38,9 @@ MAX_SYMBOLS = 500_000
 TILE = 1_024
 # Words whose pairs are added up in one part, as sorted coordinates.
 PART_PAIRS = 2_000_000
-# A pair is one number: the id of a phrase, then that of a word, which takes 31 bits.
-WORD_BITS = 31
-LAST_WORD = (1 << WORD_BITS) - 1
+# A pair is one number: the id of a phrase, then that of a word, of 31 bits each.
+ID_BITS = 31
+LAST_ID = (1 << ID_BITS) - 1
 UNDETERMINED = "und"
 
 _BREAK = b"."
@@ -87,16 +87,19 @@ def ranked(counts: DataFrame, folder: str) -> DataFrame:
 
 def blocks(table: DataFrame) -> list[DataFrame]:
     """The rows of an id table, ``MAX_SYMBOLS`` at a time."""
-    return [table.filter(F.col("id").between(first, first + MAX_SYMBOLS - 1)) for first in range(0, max(table.count(), 1), MAX_SYMBOLS)]
+    size = table.count()
+    if size > LAST_ID:
+        raise ValueError(f"{size} frequent phrases of one length are more than ids of {ID_BITS} bits can name; raise min_count")
+    return [table.filter(F.col("id").between(first, first + MAX_SYMBOLS - 1)) for first in range(0, max(size, 1), MAX_SYMBOLS)]
 
 
 def as_column(values: list[np.ndarray]) -> pa.Array:
-    """Ids of each row as 8-byte numbers in a binary column, which passes through Spark in one piece."""
-    return pa.array([v.astype(np.int64, copy=False).tobytes() for v in values], pa.binary())
+    """Ids of each row as 4-byte numbers in a binary column, which passes through Spark in one piece."""
+    return pa.array([v.astype(np.int32, copy=False).tobytes() for v in values], pa.binary())
 
 
 def as_arrays(column: pa.Array) -> list[np.ndarray | None]:
-    return [np.frombuffer(x.as_buffer(), np.int64) if x.is_valid else None for x in column]
+    return [np.frombuffer(x.as_buffer(), np.int32) if x.is_valid else None for x in column]
 
 
 def merged(new: np.ndarray, before: np.ndarray | None) -> np.ndarray:
@@ -120,7 +123,7 @@ def encode_words(docs: DataFrame, words: DataFrame, folder: str) -> DataFrame:
                     found = []
                     for lang, text, before in zip(part.column(0).to_pylist(), utf8_texts(part.column(1)), as_arrays(part.column(2))):
                         known = ids.get(lang, {})
-                        found.append(merged(np.array([known.get(w, -1) for w in piece_words(text)], np.int64), before))
+                        found.append(merged(np.array([known.get(w, -1) for w in piece_words(text)], np.int32), before))
                     yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], as_column(found)], [*kept, "words"])
 
         done = stored(done.mapInArrow(run, ", ".join([*(f"{c} string" for c in kept), "words binary"])), f"{folder}/words-{number}")
@@ -131,7 +134,7 @@ def neighbours(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     """Places of all phrases of ``length`` words whose two parts of one word less are frequent, and their pairs of ids."""
     n = max(0, len(words) - length + 1)
     at = np.flatnonzero((starts[:n] >= 0) & (starts[1 : n + 1] >= 0))
-    return at, (starts[at] << WORD_BITS) | words[at + length - 1]
+    return at, (starts[at].astype(np.int64) << ID_BITS) | words[at + length - 1]
 
 
 def cells_by_part(pairs: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -157,12 +160,12 @@ def frequent_pairs(runs: DataFrame, length: int, min_count: int, total: int) ->
         for batch in batches:
             for part in slices(batch, 0, COUNTED_BYTES):
                 pairs = np.concatenate([neighbours(*row, length)[1] for row in zip(as_arrays(part.column(0)), as_arrays(part.column(1)))])
-                first, second = pairs >> WORD_BITS, pairs & LAST_WORD
+                first, second = pairs >> ID_BITS, pairs & LAST_ID
                 dense = (first < TILE) & (second < TILE)
                 tile += np.bincount(first[dense] * TILE + second[dense], minlength=TILE * TILE)
                 yield cells_by_part(*np.unique(pairs[~dense], return_counts=True), parts)
         used = np.flatnonzero(tile)
-        yield cells_by_part((used // TILE << WORD_BITS) | used % TILE, tile[used], parts)
+        yield cells_by_part((used // TILE << ID_BITS) | used % TILE, tile[used], parts)
 
     def add_up(part: pa.Table) -> pa.Table:
         pairs, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.int64) for c in ("pairs", "counts"))
@@ -170,7 +173,7 @@ def frequent_pairs(runs: DataFrame, length: int, min_count: int, total: int) ->
         found, starts = np.unique(pairs[order], return_index=True)
         sums = np.add.reduceat(n[order], starts)
         kept = sums >= min_count
-        return pa.table({"first": found[kept] >> WORD_BITS, "second": found[kept] & LAST_WORD, "n": sums[kept]})
+        return pa.table({"first": found[kept] >> ID_BITS, "second": found[kept] & LAST_ID, "n": sums[kept]})
 
     counted = runs.mapInArrow(count, "part long, pairs binary, counts binary")
     return counted.groupBy("part").applyInArrow(add_up, "first long, second long, n long")
@@ -181,7 +184,7 @@ def encode_pairs(runs: DataFrame, pairs: DataFrame, length: int, folder: str) ->
     done, parts = runs.withColumn("longer", F.lit(None).cast("binary")), blocks(pairs)
     for number, block in enumerate(parts, 1):
         first, second, ids = (block.toArrow().column(c).to_numpy() for c in ("first", "second", "id"))
-        keys = (first << WORD_BITS) | second
+        keys = (first << ID_BITS) | second
         order = np.argsort(keys)
         sent = runs.sparkSession.sparkContext.broadcast((keys[order], ids[order]))
 
@@ -193,7 +196,7 @@ def encode_pairs(runs: DataFrame, pairs: DataFrame, length: int, folder: str) ->
                     for words, starts, before in zip(*map(as_arrays, part.columns)):
                         at, wanted = neighbours(words, starts, length)
                         place = np.searchsorted(keys[:-1], wanted)
-                        longer = np.full(len(words), -1, np.int64)
+                        longer = np.full(len(words), -1, np.int32)
                         longer[at] = np.where(keys[place] == wanted, ids[place], -1)
                         found.append(merged(longer, before))
                     yield pa.RecordBatch.from_arrays([*part.columns[:2], as_column(found)], ["words", "starts", "longer"])
