@@ -150,9 +150,9 @@ def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: i
             "mtr_number", F.lit(0).cast("long").alias("cluster"), *PROFILE_FEATURES, F.lit(0.0).alias("distance")
         )
     assembled = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features").transform(profiles)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(
-        assembled
-    )
+    # The row solver also takes fewer distinct profiles than groups.
+    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster", solver="row")
+    model = kmeans.fit(assembled)
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"the meter groups did not settle within {max_iter} iterations")
     centres = model.clusterCenters()
