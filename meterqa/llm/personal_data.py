@@ -66,15 +66,22 @@ _BLOCK = 512
 
 
 def running_totals(sizes: Column) -> Column:
-    """Sum of the sizes before each element; long arrays are summed block by block."""
+    """Sum of the sizes before each element; long arrays are summed block by block.
+
+    What a lambda function refers to is worked out again for each element, so
+    the sizes and the sums of earlier blocks are handed to it as arguments.
+    """
 
     def sums(values: Column) -> Column:
         return F.aggregate(values, F.array(F.lit(0)), lambda acc, v: F.concat(acc, F.array(F.element_at(acc, -1) + v)))
 
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / _BLOCK).cast("int")), lambda b: F.slice(sizes, b * _BLOCK + 1, _BLOCK))
-    each = F.transform(blocks, lambda b: F.struct(b.alias("sizes"), F.aggregate(b, F.lit(0), lambda acc, v: acc + v).alias("total")))
-    before = sums(F.transform(each, lambda b: b.total))
-    return F.flatten(F.transform(each, lambda b, i: F.transform(F.slice(sums(b.sizes), 1, F.size(b.sizes)), lambda s: s + F.get(before, i))))
+    def cut(values: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _BLOCK).cast("int")), lambda b: F.slice(values, b * _BLOCK + 1, _BLOCK))
+
+    blocks = F.element_at(F.transform(F.array(sizes), cut), 1)
+    before = sums(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda acc, v: acc + v)))
+    totals = F.zip_with(blocks, before, lambda b, first: F.transform(F.slice(sums(b), 1, F.size(b)), lambda s: s + first))
+    return F.flatten(F.filter(totals, lambda t: t.isNotNull()))
 
 
 def passes_luhn(digits: Column) -> Column:

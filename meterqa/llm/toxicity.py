@@ -14,14 +14,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
@@ -30,7 +29,6 @@ from meterqa.llm.batches import COUNTED_BYTES, TextColumns, add_text_columns, sl
 
 # Labelled texts that the model is fitted on, at most.
 MAX_LABELLED = 20_000
-MAX_STEMS = 5_000
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_STEM_TEXTS = 4
 MIN_WEIGHT = 1.5
@@ -107,15 +105,14 @@ def count_stems(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("stem", "fold").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic", "other")))
 
 
-def weigh_stems(counts: list[Row], folds: set[int]) -> dict[str, float]:
-    """Log ratio of each stem's share of toxic words to its share of others, where it is large."""
-    total: dict[str, np.ndarray] = {}
-    for row in counts:
-        if row.fold in folds:
-            total[row.stem] = total.get(row.stem, np.zeros(3)) + (row.texts, row.toxic, row.other)
-    _, toxic, other = total.pop("", np.ones(3))
-    weights = {s: log(t / max(toxic, 1) + RARE_SHARE) - log(o / max(other, 1) + RARE_SHARE) for s, (n, t, o) in total.items() if n >= MIN_STEM_TEXTS}
-    return {s: w for s, w in weights.items() if w >= MIN_WEIGHT}
+def weigh_stems(counts: DataFrame, folds: list[int]) -> dict[str, float]:
+    """Log ratio of each stem's share of toxic words to its share of others in the given halves, where it is large."""
+    sums = counts.filter(F.col("fold").isin(folds)).groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic", "other")))
+    words = sums.filter("stem = ''").first()
+    toxic, other = (max(words.toxic, 1), max(words.other, 1)) if words else (1, 1)
+    weight = F.log(F.col("toxic") / toxic + RARE_SHARE) - F.log(F.col("other") / other + RARE_SHARE)
+    heavy = sums.filter((F.col("stem") != "") & (F.col("texts") >= MIN_STEM_TEXTS)).select("stem", weight.alias("weight")).filter(F.col("weight") >= MIN_WEIGHT)
+    return {row.stem: row.weight for row in heavy.collect()}
 
 
 def add_features(df: DataFrame, text: str, lexicons: list[dict[str, float]]) -> DataFrame:
@@ -147,7 +144,9 @@ def score_toxicity(documents: DataFrame, key: str, text: str, labels: DataFrame,
     The score depends on the text alone. Null texts score like empty ones, and
     rows with the same text alike. A label counts as toxic if any row of its
     document says so; null labels are none. Without labels of both kinds,
-    every score is the share of toxic labels (0 without any).
+    every score is the share of toxic labels (0 without any). If only texts
+    set aside for the calibration have one of the labels, the trees learn from
+    all texts, and their output stays as it is.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "toxicity")
@@ -158,14 +157,15 @@ def score_toxicity(documents: DataFrame, key: str, text: str, labels: DataFrame,
     if share in (0.0, 1.0):
         return rest.drop(text).withColumn("score", F.lit(float(share)))
 
-    useful = count_stems(labelled).filter((F.col("stem") == "") | (F.col("texts") > 1))
-    counts = useful.orderBy(F.col("stem") != "", F.desc(F.col("toxic") / (F.col("other") + 1)), "stem", "fold").limit(4 * MAX_STEMS).collect()
-    lexicons = [weigh_stems(counts, folds) for folds in ({1}, {0}, {0, 1})]
+    count_stems(labelled).write.parquet(f"{folder}/stems")
+    lexicons = [weigh_stems(spark.read.parquet(f"{folder}/stems"), folds) for folds in ([1], [0], [0, 1])]
 
     add_features(labelled, "text", lexicons[:2]).write.parquet(f"{folder}/features")
     width = len(text_features("", Lexicon({})))
     crossed = F.slice("features", F.col("fold") * width + 1, width)
     training = spark.read.parquet(f"{folder}/features").select(F.col("label").cast("double").alias("label"), "held", array_to_vector(crossed).alias("features"))
+    if training.filter("not held").select("label").distinct().count() < 2:
+        training = training.withColumn("held", F.lit(False))
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=1).fit(training.filter("not held").coalesce(4))
     chance = vector_to_array("probability")[1]
     unseen = trees.transform(training.filter("held")).select("label", chance.alias("features"))

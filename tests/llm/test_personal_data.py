@@ -78,3 +78,43 @@ def test_whole_table_matches_the_strict_forms(spark, odd):
         assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == kind for k, *_ in want) for kind in pd.KINDS)
         assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
         assert set(filter(None, r.spans.split(","))) >= {f"{k}:{a}:{b}" for k, a, b in want}
+
+
+def test_many_matches_in_one_text(spark):
+    # Invented addresses; the places of all must be right across blocks.
+    text = "".join(f"user{i}@mail{i % 7}.com, " for i in range(100_000))
+    row = pd.find_personal_data(spark.createDataFrame([(1, text)], "id long, text string"), "text").first()
+    assert strict_spans(row) == brute_force(text)
+
+
+def test_planted_data_is_found(spark):
+    # Invented people, addresses and numbers, written in usual and in looser ways, among numbers that mean something else.
+    rng = random.Random(11)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+
+    def card():
+        body = "4" + digits(14)
+        return next(body + d for d in "0123456789" if luhn(body + d))
+
+    forms = {
+        "email": [lambda: f"write to ann{digits(3)}@site.org", lambda: f"my mail is bob{digits(2)} (at) post.de", lambda: f"contact: eve.{digits(2)}[at]web.com"],
+        "ip": [lambda: f"login from host 84.{rng.randint(1, 250)}.7.{rng.randint(1, 250)}", lambda: f"the server 192.168.{rng.randint(0, 250)}.9 replied"],
+        "card": [lambda: f"paid by card {card()}", lambda: "visa " + " ".join(re.findall("....", card()))],
+        "phone": [lambda: f"call +49 30 {digits(7)}", lambda: f"phone (212) 555-{digits(4)}", lambda: f"my tel: 415-555-{digits(4)}"],
+    }
+    other = [lambda: f"order {digits(6)} of version 2.{digits(1)}", lambda: f"token {digits(8)}", lambda: "plain words and no numbers", lambda: f"in {digits(4)} we met"]
+    planted, rows = {}, []
+    for i in range(1200):
+        text = f"{rng.choice(other)()}. "
+        kind = rng.choice([*forms, None])
+        if kind:
+            said = rng.choice(forms[kind])()
+            start = re.search(r"ann|bob|eve|84\.|192\.|\b4\d{3}|\+49|\(212|415", said).start()
+            planted[i] = (kind, len(text) + start)
+            text += said
+        rows.append((i, f"{text}. {rng.choice(other)()}" if kind != "email" else f"{text} soon"))
+    found = {r.id: [(pd.KINDS[s.kind], s.start) for s in r.spans] for r in pd.find_personal_data(spark.createDataFrame(rows, "id long, text string"), "text").collect()}
+    for kind in pd.KINDS:
+        mine = [i for i, (k, _) in planted.items() if k == kind]
+        assert sum(planted[i] in found[i] for i in mine) >= 0.9 * len(mine), kind
+    assert sum(bool(found[i]) for i in found if i not in planted) <= 0.02 * len(found)
