@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterqa import schemas
 from meterqa.jobs import standard as std
 from meterqa.jobs.validation import ACTIVE_KEYS_SQL, IN_RANGE_SQL, SUCCESS_SQL
+from meterqa.streaming import alerts
 from meterqa.streaming import jobs as sj
 from meterqa.streaming.sources import table_stream
 
@@ -59,6 +60,30 @@ SELECT meter_number, meter_time, received_at, source_file FROM hes_readings
 WHERE meter_time IS NOT NULL AND received_at > meter_time + INTERVAL 24 HOUR
 """
 
+STREAM_UNSTORED_READINGS_SQL = f"""
+WITH pairs AS (
+    SELECT meter_number AS mtr_number, meter_time, MIN(received_at) AS first_received_at
+    FROM hes_readings
+    WHERE {SUCCESS_SQL} AND {IN_RANGE_SQL} AND meter_number IN ({ACTIVE_KEYS_SQL})
+    GROUP BY 1, 2)
+SELECT p.* FROM pairs p
+WHERE NOT EXISTS (
+    SELECT 1 FROM mdm_readings m
+    WHERE m.mtr_number = p.mtr_number AND m.lp_time = p.meter_time AND m.load_ts <= p.first_received_at + INTERVAL 6 HOUR)
+"""
+
+STREAM_SILENT_METERS_SQL = f"""
+WITH slots AS (
+    SELECT DISTINCT meter_number AS mtr_number, meter_time FROM hes_readings
+    WHERE {SUCCESS_SQL} AND {IN_RANGE_SQL} AND meter_number IN ({ACTIVE_KEYS_SQL})
+      AND received_at < CAST(CAST(meter_time AS DATE) + INTERVAL 2 DAY AS TIMESTAMP)),
+following AS (
+    SELECT mtr_number, meter_time AS silent_since,
+           LEAD(meter_time, 1, TIMESTAMP '{std.END}' + INTERVAL 1 DAY) OVER (PARTITION BY mtr_number ORDER BY meter_time) AS next_time
+    FROM slots)
+SELECT mtr_number, silent_since FROM following WHERE next_time > silent_since + INTERVAL 24 HOUR
+"""
+
 
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     root = std.new_run_dir(spark, label)
@@ -112,3 +137,20 @@ def stream_upsert_daily_counts(spark: SparkSession, tables_dir: str) -> DataFram
     hes = table_stream(spark, tables_dir, "hes_readings", schemas.HES_READINGS)
     sj.stream_upsert_daily_counts(hes, std.tables(spark, tables_dir).meter_master, std.START, std.END, std.RULES, out, ck)
     return sj.read_upserted_counts(spark, out)
+
+
+def stream_unstored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful readings that MDM lacks six hours after they arrived, from both feeds as streams."""
+    out, ck = _dirs(spark, "stream-unstored")
+    hes = table_stream(spark, tables_dir, "hes_readings", schemas.HES_READINGS)
+    mdm = table_stream(spark, tables_dir, "mdm_readings", schemas.MDM_READINGS)
+    alerts.stream_unstored_readings(hes, mdm, std.tables(spark, tables_dir).meter_master, std.START, std.END, std.RULES, out, ck)
+    return alerts.read_unstored_readings(spark, out, ended=True)
+
+
+def stream_silent_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active meters that fall silent for more than a day, from the HES feed as a stream."""
+    out, ck = _dirs(spark, "stream-silent")
+    hes = table_stream(spark, tables_dir, "hes_readings", schemas.HES_READINGS)
+    alerts.stream_silent_meters(hes, std.tables(spark, tables_dir).meter_master, std.START, std.END, std.RULES, out, ck)
+    return alerts.read_silent_meters(spark, out, ended=True)

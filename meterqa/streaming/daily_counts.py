@@ -17,13 +17,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterqa.functions.dates import as_date, day_bounds, day_keys, days_between, parse_day_key
 from meterqa.operators.filters import success_condition
 from meterqa.plans.validation import restrict_to_keys
 from meterqa.rules import ValidationRules
+from meterqa.streaming.clock import ArrivalClock
 from meterqa.streaming.sinks import BATCH_COL, replace_partitions, write_batch_partials
 
 LATENESS_DAYS = 2
@@ -32,9 +33,12 @@ SLOTS_SCHEMA = f"mtr_number string, feed string, slot timestamp_ntz, read_date d
 COUNTS_SCHEMA = "mtr_number string, hes_cnt long, blp_cnt long, read_date date"
 
 
-def _events(feed: str, rows: DataFrame, meter: str, slot: str, arrival: str, day, counts, lateness_days: int) -> DataFrame:
-    """Every row of a feed with its arrival; ``read_date`` is null where the row does not count."""
-    in_time = F.col(arrival) < F.date_add(day, lateness_days).cast("timestamp_ntz")
+def _events(feed: str, rows: DataFrame, meter: str, slot: str, arrival: str, day, counts, lateness_days: int | None) -> DataFrame:
+    """Every row of a feed with its arrival; ``read_date`` is null where the row does not count.
+
+    Without ``lateness_days``, rows count however late they arrive.
+    """
+    in_time = F.lit(True) if lateness_days is None else F.col(arrival) < F.date_add(day, lateness_days).cast("timestamp_ntz")
     return rows.select(
         F.lit(feed).alias("feed"),
         F.col(arrival).alias("arrival"),
@@ -45,7 +49,7 @@ def _events(feed: str, rows: DataFrame, meter: str, slot: str, arrival: str, day
 
 
 def hes_events(
-    hes: DataFrame, start: dt.date | str, end: dt.date | str, rules: ValidationRules, lateness_days: int = LATENESS_DAYS
+    hes: DataFrame, start: dt.date | str, end: dt.date | str, rules: ValidationRules, lateness_days: int | None = LATENESS_DAYS
 ) -> DataFrame:
     """HES rows as ``(feed, arrival, read_date, mtr_number, slot)``."""
     lo, hi = day_bounds(start, end)
@@ -59,6 +63,13 @@ def mdm_events(mdm: DataFrame, start: dt.date | str, end: dt.date | str, latenes
     return _events("mdm", mdm, "mtr_number", "lp_time", "load_ts", parse_day_key("lp_date"), counts, lateness_days)
 
 
+def mdm_slot_events(mdm: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """MDM rows as above, by the day of the reading's own time, whatever its label and however late."""
+    lo, hi = day_bounds(start, end)
+    counts = (F.col("lp_time") >= lo) & (F.col("lp_time") < hi)
+    return _events("mdm", mdm, "mtr_number", "lp_time", "load_ts", F.to_date("lp_time"), counts, None)
+
+
 class ClosedDays:
     """Counts of closed days under the folder ``out``, kept up to date batch by batch."""
 
@@ -72,33 +83,19 @@ class ClosedDays:
         end: dt.date | str,
         lateness_days: int = LATENESS_DAYS,
     ):
-        self.spark, self.out, self.feeds, self.active = spark, out, feeds, active
+        self.spark, self.out, self.active = spark, out, active
+        self.clock = ArrivalClock(spark, os.path.join(out, "clock"), feeds)
         self.days, self.lateness = days_between(as_date(start), as_date(end)), dt.timedelta(lateness_days)
 
-    def _clock(self, before: int | None = None) -> dict[str, dt.datetime | None]:
-        """Latest arrival of each feed in all batches, or in those before a batch."""
-        schema = f"{BATCH_COL} long, " + ", ".join(f"{feed} timestamp_ntz" for feed in self.feeds)
-        if before == 0:
-            return dict.fromkeys(self.feeds)
-        seen = self.spark.read.schema(schema).parquet(os.path.join(self.out, "clock", "*"))
-        if before is not None:
-            seen = seen.filter(F.col(BATCH_COL) < before)
-        return seen.agg(*(F.max(feed).alias(feed) for feed in self.feeds)).first().asDict()
-
     def _closed(self, day: dt.date, clock: dict[str, dt.datetime | None]) -> bool:
         limit = dt.datetime.combine(day + self.lateness, dt.time())
         return all(at is not None and at >= limit for at in clock.values())
 
     def fold(self, events: DataFrame, batch_id: int) -> list[dt.date]:
         """Stores a batch; counts and returns the days it closes and the closed days it adds to."""
-        before, seen = self._clock(batch_id), Observation()
-        latest = [F.max(F.when(F.col("feed") == feed, F.col("arrival"))).alias(feed) for feed in self.feeds]
-        slots = events.observe(seen, *latest).filter("read_date is not null")
-        write_batch_partials(slots.select("read_date", "mtr_number", "feed", "slot").distinct(), self._slots, batch_id)
-        now = {feed: max(filter(None, (before[feed], seen.get[feed])), default=None) for feed in self.feeds}
-        # Two files take turns, so that the clock of the batch before survives a crash.
-        row = self.spark.createDataFrame([(batch_id, *now.values())], f"{BATCH_COL} long, " + ", ".join(f"{feed} timestamp_ntz" for feed in now))
-        row.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.out, "clock", str(batch_id % 2)))
+        slots = events.filter("read_date is not null").select("read_date", "mtr_number", "feed", "slot").distinct()
+        write_batch_partials(slots, self._slots, batch_id)
+        before, now = self.clock.advance(events, batch_id)
 
         mine = self.spark.read.schema(SLOTS_SCHEMA).parquet(self._slots).filter(F.col(BATCH_COL) == batch_id)
         touched = {row.read_date for row in mine.select("read_date").distinct().collect()}
@@ -106,7 +103,7 @@ class ClosedDays:
 
     def finish(self) -> list[dt.date]:
         """Counts the days that are still open when the stream ends."""
-        clock = self._clock()
+        clock = self.clock.read()
         return self._count([d for d in self.days if not self._closed(d, clock)])
 
     @property
