@@ -13,11 +13,11 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterqa.functions.dates import ntz_seconds_between
+from meterqa.functions.dates import as_date, date_spine, ntz_seconds_between
 from meterqa.operators.filters import filter_successful, filter_time_range
 from meterqa.operators.joins import look_up_meters
 from meterqa.rules import ValidationRules
@@ -26,6 +26,8 @@ QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 SUMMARY_SIZE = 1_000
+# Sketches of 2^14 registers: a standard error of about 0.8%.
+SKETCH_BITS = 14
 
 
 def approx_daily_reporting_meters(
@@ -39,6 +41,21 @@ def approx_daily_reporting_meters(
     )
 
 
+def daily_meter_sketches(hes: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """One HyperLogLog sketch of the meter numbers heard on each day, of some kilobytes whatever the feed holds."""
+    rows = filter_time_range(hes, "meter_time", start, end).filter(F.col("meter_number").isNotNull())
+    return rows.groupBy(F.to_date("meter_time").alias("read_date")).agg(F.hll_sketch_agg("meter_number", F.lit(SKETCH_BITS)).alias("sketch"))
+
+
+def meters_in_ranges(spark: SparkSession, sketches: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Estimated distinct meters of every range of days within ``start`` to ``end``, from the daily sketches alone."""
+    first, last = date_spine(spark, start, end), F.sequence(F.col("from_date"), F.lit(as_date(end)), F.expr("INTERVAL 1 DAY"))
+    ranges = first.select(F.col("read_date").alias("from_date")).select("from_date", F.explode(last).alias("to_date"))
+    days = ranges.select("*", F.explode(F.sequence("from_date", "to_date", F.expr("INTERVAL 1 DAY"))).alias("read_date"))
+    merged = days.join(sketches, "read_date", "left").groupBy("from_date", "to_date").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("from_date", "to_date", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("long").alias("meters"))
+
+
 def approx_arrival_lag_quantiles(
     hes: DataFrame,
     start: dt.date | str,

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterqa.functions.dates import ntz_micros
 from meterqa.operators.filters import active_condition, filter_successful, filter_time_range
+from meterqa.operators.joins import look_up_meters
 from meterqa.rules import ValidationRules
 
 REGISTRY_COLUMNS = (
@@ -27,6 +28,14 @@ REGISTRY_COLUMNS = (
 )
 
 
+def tie_order() -> list[Column]:
+    """Fields that pick one of several registry rows of a meter with the same update time: the smallest, nulls last."""
+    fields = []
+    for c in ("record_status", "mtr_installed_date", "mtr_entry_type", "vendor_id", "feeder_code"):
+        fields += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
+    return fields
+
+
 def latest_records(registry: DataFrame) -> DataFrame:
     """One current record per non-null meter number: the most recently updated.
 
@@ -35,12 +44,9 @@ def latest_records(registry: DataFrame) -> DataFrame:
     Expressed as ``min`` over an ordering struct, so a key with many versions
     is reduced by partial aggregation instead of sorted in one task.
     """
-    order_fields = []
-    for c in ("record_status", "mtr_installed_date", "mtr_entry_type", "vendor_id", "feeder_code"):
-        order_fields += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
     pick = F.struct(
         (-ntz_micros("updated_at")).alias("_newest"),
-        *order_fields,
+        *tie_order(),
         *[F.col(c).alias(c) for c in REGISTRY_COLUMNS if c != "mtr_number"],
     )
     best = (
@@ -196,3 +202,54 @@ def readings_before_install(
         .filter(F.col("read_date") < F.col("installed_date"))
         .select("mtr_number", "read_date", "installed_date", "rows")
     )
+
+
+def readings_by_record_in_force(
+    registry: DataFrame, hes: DataFrame, start: dt.date | str, end: dt.date | str, rules: ValidationRules
+) -> DataFrame:
+    """Distinct readings per registered meter and day, by what the registry said when they were taken.
+
+    The record in force is the last one updated at or before the reading. A
+    meter's records are few and come as one list, so that its readings, of
+    which there may be very many, are looked up in several tasks.
+    """
+    active = F.coalesce(active_condition(rules), F.lit(False))
+    records = registry.filter(F.col("mtr_number").isNotNull() & F.col("updated_at").isNotNull())
+    records = records.groupBy("mtr_number", "updated_at").agg(F.min(F.struct(*tie_order(), active.alias("active"))).alias("_best"))
+    history = records.groupBy("mtr_number").agg(F.sort_array(F.collect_list(F.struct("updated_at", "_best.active"))).alias("history"))
+    readings = reporting_rows(hes, start, end, rules).select("meter_number", "meter_time").distinct()
+    found = look_up_meters(readings, history, "meter_number").filter(F.col("history").isNotNull())
+    before = F.filter("history", lambda r: r.updated_at <= F.col("meter_time"))
+    in_force = F.try_element_at(before, F.lit(-1)).active
+    return found.groupBy(F.to_date("meter_time").alias("read_date"), F.col("meter_number").alias("mtr_number")).agg(
+        F.count_if(in_force).alias("active_cnt"), F.count_if(~in_force).alias("inactive_cnt"), F.count_if(in_force.isNull()).alias("unrecorded_cnt")
+    )
+
+
+def _one_edit_keys(number: str, flipped: bool) -> Column:
+    """Keys that two numbers share exactly if one edit turns one into the other; one side must be ``flipped``.
+
+    Both numbers without the character at the same place meet for a
+    replacement; a whole number meets those that hold one character more.
+    """
+    text = F.col(number)
+    rest = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.struct(i.alias("place"), F.overlay(text, F.lit(""), i, F.lit(1)).alias("text")))
+    rest = F.when(F.length(text) > 0, rest).otherwise(F.filter(F.array(F.struct(F.lit(0).alias("place"), text.alias("text"))), lambda _: F.lit(False)))
+    whole, shorter = (F.lit(-1), F.lit(0)) if flipped else (F.lit(0), F.lit(-1))
+    return F.concat(rest, F.transform(rest, lambda r: F.struct(shorter.alias("place"), r.text.alias("text"))), F.array(F.struct(whole.alias("place"), text.alias("text"))))
+
+
+def mistyped_meters(registry: DataFrame, hes: DataFrame, start: dt.date | str, end: dt.date | str, rules: ValidationRules) -> DataFrame:
+    """Registered numbers that one inserted, removed or replaced character makes of an unregistered reporting one.
+
+    Each number is listed under the texts that removing a character leaves, so
+    that neighbours meet in an equality join; no other pair is formed.
+    """
+    registered = registry.filter(F.col("mtr_number").isNotNull()).select("mtr_number").distinct()
+    per_meter = reporting_rows(hes, start, end, rules).groupBy("meter_number").agg(F.count(F.lit(1)).alias("rows"))
+    unknown = per_meter.join(registered, F.col("meter_number") == F.col("mtr_number"), "left_anti")
+    left = unknown.select("meter_number", "rows", F.explode(_one_edit_keys("meter_number", False)).alias("key"))
+    right = registered.select("mtr_number", F.explode(_one_edit_keys("mtr_number", True)).alias("key"))
+    pairs = left.join(right, "key").select("meter_number", "mtr_number", "rows").distinct()
+    reports = per_meter.select(F.col("meter_number").alias("mtr_number"), F.lit(True).alias("_reports"))
+    return pairs.join(reports, "mtr_number", "left").select("meter_number", "mtr_number", "rows", F.col("_reports").isNotNull().alias("registered_reports"))

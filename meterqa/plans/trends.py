@@ -234,3 +234,24 @@ def meter_day_status(
         .otherwise(F.lit("silent"))
     )
     return joined.select("read_date", "mtr_number", "hes_cnt", "blp_cnt", status.alias("status"))
+
+
+def completeness_rollup(
+    hes_counts: DataFrame, exceptions: DataFrame, registry: DataFrame, vendors: DataFrame, rules: ValidationRules
+) -> DataFrame:
+    """Exception rates for every combination of day, vendor and feeder, with all subtotals.
+
+    ``all_days``, ``all_vendors`` and ``all_feeders`` tell subtotals from null
+    groups. A meter-day counts once in a row, however many of its vendors and
+    feeders fall into it: it is first reduced to one row per group.
+    """
+    listed = exceptions.select("read_date", "mtr_number", F.lit(1).alias("_listed"))
+    places = meter_vendor_codes(registry, vendors, rules).join(meter_feeders(registry, rules), "mtr_number")
+    days = hes_counts.select("read_date", "mtr_number").join(listed, ["read_date", "mtr_number"], "left").join(places, "mtr_number")
+    days = days.withColumn("_day", F.col("read_date"))
+    columns, meter_day = ("read_date", "vendor_code", "feeder_code"), [F.col("_day"), F.col("mtr_number")]
+    subsets = [[F.col(c) for i, c in enumerate(columns) if n >> i & 1] + meter_day for n in range(8)]
+    spans = {"all_days": "read_date", "all_vendors": "vendor_code", "all_feeders": "feeder_code"}
+    once = days.groupingSets(subsets, *columns, *meter_day).agg(F.max("_listed").alias("_listed"), *((F.grouping(c) == 1).alias(name) for name, c in spans.items()))
+    totals = once.groupBy(*columns, *spans).agg(F.count(F.lit(1)).alias("meter_days"), F.count("_listed").alias("exceptions"))
+    return totals.withColumn("rate", F.col("exceptions") / F.col("meter_days"))
