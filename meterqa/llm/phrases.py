@@ -61,9 +61,13 @@ def count_words(docs: DataFrame) -> DataFrame:
                 found: dict[str, Counter] = defaultdict(Counter)
                 for lang, text in zip(part.column(0).to_pylist(), utf8_texts(part.column(1))):
                     found[lang].update(piece_words(text))
-                rows = [(lang, word.decode(), n) for lang, words in found.items() for word, n in words.items() if word != _BREAK]
-                columns = list(zip(*rows)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
+                langs, words, n = [], [], []
+                for lang, uses in found.items():
+                    uses.pop(_BREAK, None)
+                    langs += [lang] * len(uses)
+                    words += uses.keys()
+                    n += uses.values()
+                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], ["lang", "word", "n"])
 
     return docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
