@@ -99,7 +99,16 @@ def number_rows_per_day(
     that partition, plus the day's rows in earlier partitions. The offsets
     table has at most partitions x days rows and is broadcast. Keys must be
     unique per day (ties would be numbered arbitrarily).
+
+    Rows and offsets must come from the same range partitions, which holds
+    only if both read the same columns. Rows with further columns are
+    therefore numbered by day and key alone and joined with their numbers.
     """
+    if set(df.columns) != {day_col, order_col}:
+        keys = number_rows_per_day(df.select(day_col, order_col), order_col, day_col, name, partitions)
+        keys = keys.select(F.col(day_col).alias("_day"), F.col(order_col).alias("_key"), name)
+        same = F.col(day_col).eqNullSafe(F.col("_day")) & F.col(order_col).eqNullSafe(F.col("_key"))
+        return df.join(keys, same).select(*df.columns, name)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (

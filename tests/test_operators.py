@@ -195,3 +195,9 @@ def test_stream_sources_find_folders_by_any_path(spark, tmp_path):
     (tmp_path / "file").touch()
     assert is_folder(spark, str(tmp_path)) and is_folder(spark, f"file://{tmp_path}")
     assert not is_folder(spark, f"file://{tmp_path}/file") and not is_folder(spark, str(tmp_path / "none"))
+
+
+def test_numbers_stay_unique_with_further_columns(spark):
+    rows = spark.range(400_000).selectExpr("cast(id * 7919 % 400009 as string) as mtr_number", "id % 3 as read_date", "repeat('x', 40) as note").repartition(9)
+    out = counts.number_rows_per_day(rows, partitions=12).groupBy("read_date").agg(F.count("*").alias("n"), F.count_distinct("rn").alias("d"), F.max("rn").alias("m"))
+    assert all(r.n == r.d == r.m for r in out.collect())
