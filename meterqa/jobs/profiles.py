@@ -15,9 +15,10 @@ from meterqa.jobs.analysis import ACTIVE_ROW_SQL, METER_CADENCE_PROFILE_SQL
 from meterqa.jobs.audits import hes_quality_tagged, mdm_quality_tagged
 from meterqa.jobs.validation import ACTIVE_KEYS_SQL, COUNTED_HES_ROWS_SQL, INCOMPLETE_METERS_SQL, MDM_DAILY_COUNTS_SQL
 from meterqa.operators.filters import active_keys
-from meterqa.operators.sinks import replace_days, sink_append
+from meterqa.operators.sinks import replace_days, replace_found_days, sink_append
 from meterqa.plans import cadence, feeds, profile, repairs
 from meterqa.plans import validation as v
+from meterqa.rules import ValidationRules
 
 FEED_VALUES_SQL = f"""
 WITH h AS (SELECT mtr_number, meter_time AS t,
@@ -109,15 +110,15 @@ def _stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
 
 
-def _feed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _feed_values(spark: SparkSession, tables_dir: str, rules: ValidationRules = std.RULES) -> DataFrame:
     t = std.tables(spark, tables_dir)
-    return profile.feed_values(t.hes_readings, t.mdm_readings, active_keys(t.meter_master, std.RULES), std.START, std.END, std.RULES)
+    return profile.feed_values(t.hes_readings, t.mdm_readings, active_keys(t.meter_master, rules), std.START, std.END, rules)
 
 
-def merged_load_profile(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def merged_load_profile(spark: SparkSession, tables_dir: str, root: str | None = None, rules: ValidationRules = std.RULES) -> DataFrame:
     """One clean load profile from both feeds, stored by day."""
     root = root or std.new_run_dir(spark, "load-profile")
-    return _stored(profile.merged_load_profile(_feed_values(spark, tables_dir)), f"{root}/merged")
+    return _stored(profile.merged_load_profile(_feed_values(spark, tables_dir, rules)), f"{root}/merged")
 
 
 def hes_mdm_energy_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,10 +126,10 @@ def hes_mdm_energy_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.energy_mismatch(_feed_values(spark, tables_dir))
 
 
-def gapless_load_profile(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def gapless_load_profile(spark: SparkSession, tables_dir: str, root: str | None = None, rules: ValidationRules = std.RULES) -> DataFrame:
     """Measured and estimated slots of every meter with a regular interval, stored by day."""
     root = root or std.new_run_dir(spark, "gapless-profile")
-    merged = merged_load_profile(spark, tables_dir, root)
+    merged = merged_load_profile(spark, tables_dir, root, rules)
     read = merged.filter("in_hes").select("read_date", "mtr_number", F.col("interval_time").alias("meter_time"))
     profile.measured_slots(merged, cadence.cadence_profile(read)).write.parquet(f"{root}/measured")
     return _stored(profile.gapless_profile(spark.read.parquet(f"{root}/measured")), f"{root}/gapless")
@@ -155,9 +156,10 @@ def exception_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_mdm_from_hes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Adds successful head-end readings to incomplete MDM days; the exceptions before and after.
 
-    The added readings are stored by day under ``root/added``, beside the MDM
-    table, which stays as it is: the repaired table is the union of both. A
-    rerun replaces the added readings, so none is there twice.
+    ``root/mdm_readings`` gets the repaired table, partitioned by day of
+    reading: every MDM row as it was, repeats included, and the added readings.
+    These are also stored by themselves, under ``root/added``. A rerun replaces
+    both, and a run on the repaired table finds nothing to add.
     """
     root = root or std.new_run_dir(spark, "mdm-repair")
     t = std.tables(spark, tables_dir)
@@ -168,6 +170,7 @@ def repair_mdm_from_hes(spark: SparkSession, tables_dir: str, root: str | None =
     added = repairs.missing_readings(values, counts, std.RULES)
     replace_days(added, f"{root}/added", days_between(std.START, std.END))
     stored = spark.read.schema(added.schema).parquet(f"{root}/added")
+    replace_found_days(repairs.repaired_table(t.mdm_readings, stored), f"{root}/mdm_readings")
     return repairs.repair_report(values, counts, stored, std.RULES)
 
 

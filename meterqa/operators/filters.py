@@ -17,12 +17,11 @@ from meterqa.rules import ValidationRules
 
 
 def active_condition(rules: ValidationRules) -> Column:
-    """Registry-row predicate: active status, installed, the given entry type."""
-    return (
-        (F.col("record_status") == F.lit(rules.active_status))
-        & F.col("mtr_installed_date").isNotNull()
-        & (F.col("mtr_entry_type") == F.lit(rules.entry_type))
-    )
+    """Registry-row predicate: active status, installed, the given entry type if the rules name one."""
+    installed = (F.col("record_status") == F.lit(rules.active_status)) & F.col("mtr_installed_date").isNotNull()
+    if rules.entry_type is None:
+        return installed
+    return installed & (F.col("mtr_entry_type") == F.lit(rules.entry_type))
 
 
 def active_keys(registry: DataFrame, rules: ValidationRules) -> DataFrame:

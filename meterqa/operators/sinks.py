@@ -40,6 +40,17 @@ def partition_path(target: str, day: dt.date | str, date_col: str = "read_date")
     return os.path.join(target, f"{date_col}={as_date(day).isoformat()}")
 
 
+def replace_found_days(df: DataFrame, target: str, date_col: str = "read_date") -> None:
+    """Replace the days of ``target`` that ``df`` has rows of; rows without a date form a group of their own."""
+    (
+        df.hint("rebalance", date_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(date_col)
+        .parquet(target)
+    )
+
+
 def replace_days(
     df: DataFrame,
     target: str,
@@ -59,13 +70,7 @@ def replace_days(
     if not wanted:
         return []
     rows = df.filter(F.col(date_col).isin(wanted))
-    (
-        rows.hint("rebalance", date_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(target)
-    )
+    replace_found_days(rows, target, date_col)
     if present is None:
         present = [r[0] for r in rows.select(date_col).distinct().collect()]
     have = {as_date(d) for d in present}
@@ -111,18 +116,20 @@ def route_by_day(
     days: Iterable[dt.date | str],
     pattern: str,
     root: str,
+    staging: str,
     writers: int | None = None,
     date_col: str = "read_date",
 ) -> dict[dt.date, str]:
     """Write each day's rows, without the date, to its own table under ``root``.
 
     Each per-day table is replaced whole. Name collisions are rejected before
-    anything is written. ``df`` should be materialized first: it is filtered
-    once per day.
+    anything is written. ``df`` is computed once, into the new folder
+    ``staging`` partitioned by day, so each table reads its own day only.
     """
     names = day_table_names(days, pattern)
+    sink_append(df.filter(F.col(date_col).isin(list(names))), staging, [date_col])
     for day, name in names.items():
-        part = df.filter(F.col(date_col) == F.lit(day)).drop(date_col)
+        part = read_days(df.sparkSession, staging, df.schema, [day], date_col).drop(date_col)
         if writers:
             part = part.coalesce(writers)
         part.write.mode("overwrite").parquet(os.path.join(root, name))

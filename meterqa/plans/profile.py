@@ -160,3 +160,22 @@ def feeder_load_curve(gapless: DataFrame, registry: DataFrame, rules: Validation
     return hours.join(meter_feeders(registry, rules), "mtr_number").groupBy("feeder_code", "hour_start").agg(
         F.count(F.lit(1)).alias("meters"), F.sum("kwh").alias("kwh"), F.sum("estimated_kwh").alias("estimated_kwh")
     )
+
+
+def feeder_energy_balance(supplied: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per feeder and day, the energy of two load curves over the hours that both have.
+
+    Null feeder codes match each other, as the curves are grouped and not joined.
+    """
+    curves = supplied.withColumn("enters", F.lit(True)).unionByName(delivered.withColumn("enters", F.lit(False)))
+    hours = curves.groupBy("feeder_code", "hour_start").agg(
+        F.sum(F.when(F.col("enters"), F.col("kwh"))).alias("supplied_kwh"),
+        F.sum(F.when(~F.col("enters"), F.col("kwh"))).alias("delivered_kwh"),
+        F.sum("estimated_kwh").alias("estimated_kwh"),
+    )
+    both = hours.filter(F.col("supplied_kwh").isNotNull() & F.col("delivered_kwh").isNotNull())
+    days = both.groupBy("feeder_code", F.to_date("hour_start").alias("read_date")).agg(
+        F.count(F.lit(1)).alias("hours"), *(F.sum(name).alias(name) for name in ("supplied_kwh", "delivered_kwh", "estimated_kwh"))
+    )
+    loss = (F.col("supplied_kwh") - F.col("delivered_kwh")).alias("loss_kwh")
+    return days.select("feeder_code", "read_date", "hours", "supplied_kwh", "delivered_kwh", loss, "estimated_kwh")

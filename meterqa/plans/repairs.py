@@ -12,6 +12,7 @@ from meterqa.functions.keys import normal_key
 from meterqa.operators.filters import filter_day_keys, filter_successful, filter_time_range, incomplete_condition
 from meterqa.plans.validation import incomplete_mdm_counts, restrict_to_keys
 from meterqa.rules import ValidationRules
+from meterqa.schemas import MDM_READINGS
 
 
 def exception_history(
@@ -50,10 +51,17 @@ def missing_readings(values: DataFrame, mdm_counts: DataFrame, rules: Validation
     lost = values.filter(F.col("in_hes") & ~F.col("in_mdm"))
     short = incomplete_mdm_counts(mdm_counts, rules).select("read_date", "mtr_number")
     return lost.join(short, ["read_date", "mtr_number"]).select(
-        "read_date", "mtr_number", format_day_key("read_date").alias("lp_date"), F.col("interval_time").alias("lp_time"), F.col("hes_kwh").alias("block_kwh")
+        "read_date", "mtr_number", format_day_key("read_date").alias("lp_date"), F.col("interval_time").alias("lp_time"), F.col("hes_kwh").alias("block_kwh"),
+        F.localtimestamp().alias("load_ts"),
     )
 
 
+def repaired_table(mdm: DataFrame, added: DataFrame) -> DataFrame:
+    """All MDM rows, unchanged, and the ``added`` ones, with the date of their reading time as ``read_date``."""
+    columns = MDM_READINGS.fieldNames()
+    return mdm.select(columns).unionByName(added.select(columns)).withColumn("read_date", F.to_date("lp_time"))
+
+
 def repair_report(values: DataFrame, mdm_counts: DataFrame, added: DataFrame, rules: ValidationRules) -> DataFrame:
     """Every exception with its count before and after the ``added`` readings.
 

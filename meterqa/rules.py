@@ -16,11 +16,12 @@ COMPLETE_COUNTS = (48, 96)
 class ValidationRules:
     """What makes a meter active and a reading successful.
 
-    ``entry_type`` is the registry entry type of the meters under validation.
+    ``entry_type`` is the registry entry type of the meters under validation;
+    None takes every type.
     Every text comparison is exact: case, spaces and Unicode matter.
     """
 
-    entry_type: str
+    entry_type: str | None
     active_status: int = 1
     success_status: str = SUCCESS_STATUS
     success_message: str = SUCCESS_MESSAGE

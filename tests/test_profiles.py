@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 
@@ -58,14 +59,29 @@ def test_rejected_rows_are_recovered(spark):
     assert report == {("bad_key", 1, 1, 1), ("bad_day_key", 5, 2, 2)}
 
 
-def test_repaired_days_count_as_reported(spark, sf001, scratch_dir):
-    pr.repair_mdm_from_hes(spark, sf001, scratch_dir)
+def test_repaired_table_holds_old_and_added_rows(spark, sf001, scratch_dir):
+    first = f"{scratch_dir}/first"
+    pr.repair_mdm_from_hes(spark, sf001, first)
+    n_added = spark.read.parquet(f"{first}/added").count()
+    report = pr.repair_mdm_from_hes(spark, sf001, first)
+    added = spark.read.parquet(f"{first}/added")
+    assert added.count() == n_added > 0
+
     t = std.tables(spark, sf001)
-    first = spark.read.parquet(f"{scratch_dir}/added").count()
-    report = pr.repair_mdm_from_hes(spark, sf001, scratch_dir)
-    added = spark.read.parquet(f"{scratch_dir}/added")
-    assert added.count() == first > 0
-    repaired = t.mdm_readings.select("mtr_number", "lp_date", "lp_time").unionByName(added.select("mtr_number", "lp_date", "lp_time"))
+    repaired = spark.read.parquet(f"{first}/mdm_readings").select(t.mdm_readings.columns)
+    assert t.mdm_readings.exceptAll(repaired).isEmpty()
+    assert repaired.count() == t.mdm_readings.count() + n_added
     counts = mdm_daily_counts(repaired, active_keys(t.meter_master, std.RULES), std.START, std.END)
     differing = report.join(counts.withColumnRenamed("blp_cnt", "now"), ["read_date", "mtr_number"], "left").filter("not now <=> repaired_cnt")
     assert differing.count() == 0
+
+    # The same tables, with the repaired one in place of the old.
+    tables_dir = f"{scratch_dir}/tables"
+    os.mkdir(tables_dir)
+    for name in ("meter_master", "hes_readings"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{tables_dir}/{name}.parquet")
+    os.symlink(f"{first}/mdm_readings", f"{tables_dir}/mdm_readings.parquet")
+    again = pr.repair_mdm_from_hes(spark, tables_dir, f"{scratch_dir}/second")
+    assert again.filter("added > 0 or cleared").isEmpty()
+    stored = spark.read.parquet(f"{scratch_dir}/second/mdm_readings").select(repaired.columns)
+    assert stored.exceptAll(repaired).isEmpty() and repaired.exceptAll(stored).isEmpty()
