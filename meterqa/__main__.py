@@ -12,6 +12,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from meterqa.jobs.standard import new_run_dir
 from meterqa.plans import backfill as b
 from meterqa.rules import COMPLETE_COUNTS, SUCCESS_MESSAGE, SUCCESS_STATUS, ValidationRules
 from meterqa.sources.tables import read_tables
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> list[tuple]:
     elif args.command == "validate-range":
         summary = b.validate_range(spark, tables, args.start, end, rules, b.OutputStore(args.store))
     else:
-        summary = b.validate_range_day_tables(spark, tables, args.start, end, rules, args.store)
+        summary = b.validate_range_day_tables(spark, tables, args.start, end, rules, args.store, new_run_dir(spark, "day-tables-staging"))
     rows = [tuple(r) for r in summary.orderBy(*summary.columns[:2]).collect()]
     for row in rows:
         print("\t".join(str(x) for x in row))

@@ -66,7 +66,7 @@ def validate_range_day_tables(spark: SparkSession, tables_dir: str, root: str |
     """Backfill 2024-02-13 to 2024-03-11 into per-day tables; one row per table written."""
     root = root or std.new_run_dir(spark, "day-tables")
     return b.validate_range_day_tables(
-        spark, std.tables(spark, tables_dir), DAY_TABLES_START, DAY_TABLES_END, std.RULES, root
+        spark, std.tables(spark, tables_dir), DAY_TABLES_START, DAY_TABLES_END, std.RULES, root, std.new_run_dir(spark, "day-tables-staging")
     )
 
 

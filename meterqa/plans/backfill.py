@@ -215,11 +215,13 @@ def validate_range_day_tables(
     end: dt.date | str,
     rules: ValidationRules,
     root: str,
+    staging: str,
 ) -> DataFrame:
     """Backfill into per-day tables ``day{n}_hes_blp``, ``day{n}_mdm_blp`` and ``blp_day{n}``.
 
     A range in which two days share a day of month is rejected before
-    anything is computed. Returns ``(table_name, read_date, rows)`` per table.
+    anything is computed. The outputs are first laid out by day in the new
+    folder ``staging``. Returns ``(table_name, read_date, rows)`` per table.
     """
     days = days_between(start, end)
     for pattern in (HES_TABLE_PATTERN, MDM_TABLE_PATTERN, EXCEPTION_TABLE_PATTERN):
@@ -227,7 +229,7 @@ def validate_range_day_tables(
     hes, mdm, exc = compute_outputs(tables, start, end, rules)
     written = []
     for df, pattern in ((hes, HES_TABLE_PATTERN), (mdm, MDM_TABLE_PATTERN), (exc, EXCEPTION_TABLE_PATTERN)):
-        route_by_day(df, days, pattern, root)
+        route_by_day(df, days, pattern, root, os.path.join(staging, pattern.replace("{n}", "")))
         per_day = df.groupBy("read_date").agg(F.count(F.lit(1)).alias("rows"))
         fmt = pattern.replace("{n}", "%d")
         written.append(

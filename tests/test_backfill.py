@@ -91,7 +91,7 @@ def test_day_tables(spark, sf001, scratch_dir):
     assert hes.count() == by_name["day13_hes_blp"].rows
     tables = read_tables(spark, sf001)
     with pytest.raises(ValueError):
-        b.validate_range_day_tables(spark, tables, std.START, std.END, std.RULES, os.path.join(scratch_dir, "x"))
+        b.validate_range_day_tables(spark, tables, std.START, std.END, std.RULES, os.path.join(scratch_dir, "x"), os.path.join(scratch_dir, "y"))
     assert not os.path.exists(os.path.join(scratch_dir, "x"))
 
 
