@@ -49,7 +49,7 @@ def place_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token count of every document, and hashes of its ids and of the text decoded from them."""
+    """Token count of every document, and hashes of its ids, of the text decoded from them and of their byte spans."""
     model = tokenization.read_model(tokenization.default_model_path())
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return tokenization.encode_texts(documents, "text", model, digests=True, drop=("text",)).drop("ids", "starts", "ends")

@@ -25,7 +25,7 @@ from meterqa.llm.batches import TextColumns, add_text_columns
 
 SPACE_SYMBOL_BYTES = 3
 
-DIGESTS = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
+DIGESTS = [StructField("n_tokens", LongType())] + [StructField(f"{name}_sha256", StringType()) for name in ("ids", "decoded", "spans")]
 
 
 class PieceEncoder:
@@ -122,13 +122,14 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))
 
 
-def _digests(library: sentencepiece.SentencePieceProcessor, ids: list[np.ndarray]) -> list[pa.Array]:
-    """The ``DIGESTS`` of each list of ids."""
+def _digests(library: sentencepiece.SentencePieceProcessor, ids: list[np.ndarray], spans: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
+    """The ``DIGESTS`` of each list of ids and its spans."""
     texts = library.decode([v.tolist() for v in ids], num_threads=1)
     return [
         pa.array(map(len, ids), pa.int64()),
         pa.array([hashlib.sha256(v.astype("<u4").tobytes()).hexdigest() for v in ids], pa.string()),
         pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string()),
+        pa.array([hashlib.sha256(np.column_stack(s).astype("<u4").tobytes()).hexdigest() for s in spans], pa.string()),
     ]
 
 
@@ -138,8 +139,9 @@ def encode_texts(df: DataFrame, text: str, model: bytes, digests: bool = False,
     Ids are those of the sentencepiece library, with begin and end ids. A null
     text is encoded as an empty one. With ``digests``, the ids are also decoded
     again, which adds ``n_tokens``, ``ids_sha256`` (of the ids as little-endian
-    unsigned 32-bit integers) and ``decoded_sha256`` (of the decoded text in
-    UTF-8), for comparing runs without moving texts. Input columns of these
+    unsigned 32-bit integers), ``decoded_sha256`` (of the decoded text in
+    UTF-8) and ``spans_sha256`` (of each id's start and end in turn, as such
+    integers), for comparing runs without moving texts. Input columns of these
     names are replaced, those in ``drop`` left out.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
@@ -152,7 +154,7 @@ def encode_texts(df: DataFrame, text: str, model: bytes, digests: bool = False,
             ids = encoder.encode(texts)
             spans = [encoder.spans(t, i) for t, i in zip(texts, ids)]
             columns = [_lists(ids), _lists([s for s, _ in spans]), _lists([e for _, e in spans])]
-            return columns + (_digests(encoder.library, ids) if digests else [])
+            return columns + (_digests(encoder.library, ids, spans) if digests else [])
 
         return compute
 

@@ -60,13 +60,26 @@ def test_character_map_matches_the_library():
     check()
 
 
+def piece_spans(library, text, ids):
+    """Start and end byte of each id, found by laying the pieces one after another along the text."""
+    at, spans = -1 if text else 0, []  # the library puts a space before the text
+    for i in ids:
+        piece = library.id_to_piece(i)
+        width = 0 if library.is_control(i) else 1 if library.is_byte(i) else len(piece.replace("▁", " ").encode())
+        spans.append((max(at, 0), max(at + width, 0)))
+        at += width
+    assert at == len(text.encode())
+    return spans
+
+
 def test_whole_table_round_trip(spark, odd):
     library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
     want = {}
     for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect():
         ids = library.encode(r.text or "", add_bos=True, add_eos=True)
         text = hashlib.sha256(library.decode(ids).encode()).hexdigest()
-        want[r.doc_id] = (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), text)
+        spans = np.array(piece_spans(library, r.text or "", ids), "<u4").tobytes()
+        want[r.doc_id] = (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), text, hashlib.sha256(spans).hexdigest())
     assert {r[0]: tuple(r[1:]) for r in encode_documents(spark, odd).collect()} == want
 
 
