@@ -1,24 +1,28 @@
-"""Phrases whose words go together: mined by counting pairs of ranked ids in tiles, level by level.
+"""Phrases whose words go together: mined by counting runs of ranked ids, length by length.
 
 Frequent words get ids in order of frequency, each language its own. Texts
-become runs of ids, cut at punctuation and at rarer words, which no frequent
-phrase can hold. A pair of neighbouring ids is a cell of a square table. Cells
-of the most frequent ids are counted in a dense tile, addressed directly; the
-others as sorted coordinates, which are dealt into parts by their hash. Frequent pairs then get ids of their own, in
-order of frequency, and are paired with the word that follows: this counts
-phrases of three words, and once more those of four.
-
-Tables of ids are sent to tasks in blocks of ``MAX_SYMBOLS`` entries. A longer
-table takes several passes over the ids, so it needs more time, not more memory.
+become runs of ids, stored once, cut at punctuation and at rarer words, which
+no frequent phrase can hold. A pair of neighbouring ids is a cell of a square
+table. Cells of the most frequent ids are counted in a dense tile, addressed
+directly; the others as sorted coordinates, which are dealt into parts by their
+hash. Phrases of three words, and once more those of four, are coordinates too.
+They are counted only where both of their parts of one word less may be
+frequent: a sieve of one bit for each hash of a frequent phrase tells. What it
+lets through by chance falls out when the counts are added up.
+
+Tasks hold the frequent words as plain Arrow columns, and the sieve of one
+length. No step stores the texts or their ids again, however many phrases there are.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count as numbers_from
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +36,16 @@ PER_LANGUAGE = 2_000
 COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 
-# Entries of an id table that tasks hold at once.
+# Frequent words that are sent to tasks and looked up at once.
 MAX_SYMBOLS = 500_000
 # Ids counted in the dense tile.
 TILE = 1_024
-# Words whose pairs are added up in one part, as sorted coordinates.
+# Words whose phrases are added up in one part, as sorted coordinates.
 PART_PAIRS = 2_000_000
-# A pair is one number: the id of a phrase, then that of a word, of 31 bits each.
+# Bits of the sieve for each frequent phrase, and at most; a fuller sieve lets more rare phrases be counted.
+SIEVE_BITS = 16
+MAX_SIEVE_BITS = 1 << 30
+# Two neighbouring words are one number, of 31 bits each.
 ID_BITS = 31
 LAST_ID = (1 << ID_BITS) - 1
 UNDETERMINED = "und"
@@ -73,7 +80,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.parquet(folder)
 
 
@@ -93,120 +100,153 @@ def blocks(table: DataFrame) -> list[DataFrame]:
     """The rows of an id table, ``MAX_SYMBOLS`` at a time."""
     size = table.count()
     if size > LAST_ID:
-        raise ValueError(f"{size} frequent phrases of one length are more than ids of {ID_BITS} bits can name; raise min_count")
+        raise ValueError(f"{size} frequent words are more than ids of {ID_BITS} bits can name; raise min_count")
     return [table.filter(F.col("id").between(first, first + MAX_SYMBOLS - 1)) for first in range(0, max(size, 1), MAX_SYMBOLS)]
 
 
-def as_column(values: list[np.ndarray]) -> pa.Array:
-    """Ids of each row as 4-byte numbers in a binary column, which passes through Spark in one piece."""
-    return pa.array([v.astype(np.int32, copy=False).tobytes() for v in values], pa.binary())
-
-
-def as_arrays(column: pa.Array) -> list[np.ndarray | None]:
-    return [np.frombuffer(x.as_buffer(), np.int32) if x.is_valid else None for x in column]
-
-
-def merged(new: np.ndarray, before: np.ndarray | None) -> np.ndarray:
-    """The ids found in this block of a table or in those before."""
-    return new if before is None else np.maximum(new, before)
+def by_language(words: pa.Table) -> dict[str, tuple[pa.Array, np.ndarray]]:
+    """The words of each language, and their ids."""
+    found = {}
+    for lang in pc.unique(words.column("lang")).to_pylist():
+        own = words.filter(pc.equal(words.column("lang"), lang))
+        found[lang] = own.column("word").combine_chunks().cast(pa.binary()), own.column("id").to_numpy().astype(np.int32)
+    return found
 
 
 def encode_words(docs: DataFrame, words: DataFrame, folder: str) -> DataFrame:
-    """(words): the word ids of each text in order, -1 for breaks and rarer words."""
-    done, parts = docs.withColumn("words", F.lit(None).cast("binary")), blocks(words)
-    for number, block in enumerate(parts, 1):
-        sent = docs.sparkSession.sparkContext.broadcast(block.toArrow())
-        kept = ["lang", "text"] if number < len(parts) else []
-
-        def run(batches: Iterator[pa.RecordBatch], sent=sent, kept=kept) -> Iterator[pa.RecordBatch]:
-            ids: dict[str, dict[bytes, int]] = defaultdict(dict)
-            for lang, word, i in zip(*(sent.value.column(c).to_pylist() for c in ("lang", "word", "id"))):
-                ids[lang][word.encode()] = i
-            for batch in batches:
-                for part in slices(batch, 1):
-                    found = []
-                    for lang, text, before in zip(part.column(0).to_pylist(), utf8_texts(part.column(1)), as_arrays(part.column(2))):
-                        known = ids.get(lang, {})
-                        found.append(merged(np.array([known.get(w, -1) for w in piece_words(text)], np.int32), before))
-                    yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], as_column(found)], [*kept, "words"])
-
-        done = stored(done.mapInArrow(run, ", ".join([*(f"{c} string" for c in kept), "words binary"])), f"{folder}/words-{number}")
-    return done
-
-
-def neighbours(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all phrases of ``length`` words whose two parts of one word less are frequent, and their pairs of ids."""
-    n = max(0, len(words) - length + 1)
-    at = np.flatnonzero((starts[:n] >= 0) & (starts[1 : n + 1] >= 0))
-    return at, (starts[at].astype(np.int64) << ID_BITS) | words[at + length - 1]
-
-
-def cells_by_part(pairs: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
-    """A row for each part that some of the pairs belong to, with these pairs and their counts."""
-    part = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(parts)
+    """(words): the word ids of each text in order as 4-byte numbers, -1 for breaks, rarer words and the end."""
+    sent = [docs.sparkSession.sparkContext.broadcast(by_language(block.toArrow())) for block in blocks(words)]
+
+    def look_up(lang: str, wanted: list[bytes]) -> np.ndarray:
+        ids, wanted = np.full(len(wanted), -1, np.int32), pa.array(wanted, pa.binary())
+        for block in sent:
+            if lang in block.value:
+                known, known_ids = block.value[lang]
+                place = pc.fill_null(pc.index_in(known, value_set=wanted), -1).to_numpy()
+                ids[place[place >= 0]] = known_ids[place >= 0]
+        return ids
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1, COUNTED_BYTES):
+                # Each distinct word gets a number of its own here, so that it is looked up once.
+                numbers: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(numbers_from().__next__))
+                langs, rows = part.column(0).to_pylist(), []
+                for lang, text in zip(langs, utf8_texts(part.column(1))):
+                    rows.append(np.array([*map(numbers[lang].__getitem__, piece_words(text)), numbers[lang][_BREAK]], np.int32))
+                ids = {lang: look_up(lang, list(own)) for lang, own in numbers.items()}
+                yield pa.RecordBatch.from_arrays([pa.array([ids[lang][row].tobytes() for lang, row in zip(langs, rows)], pa.binary())], ["words"])
+
+    return stored(docs.mapInArrow(run, "words binary"), f"{folder}/words")
+
+
+def coordinates(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The phrases of ``length`` words at these places, a column each: two words are one number."""
+    first = words[at].astype(np.int64)
+    rows = [first]
+    for k in range(1, length):
+        if k % 2:
+            rows[-1] = rows[-1] << ID_BITS | words[at + k]
+        else:
+            rows.append(words[at + k].astype(np.int64))
+    return np.stack(rows)
+
+
+def hashes(phrases: np.ndarray) -> np.ndarray:
+    mixed = np.zeros(phrases.shape[1], np.uint64)
+    for row in phrases:
+        mixed = (mixed ^ row.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def sieve(frequent: DataFrame, length: int) -> np.ndarray:
+    """A bit for each hash, modulo the number of bits, that a frequent phrase of ``length`` words has."""
+    size = min(max(64, 1 << (SIEVE_BITS * frequent.count()).bit_length()), MAX_SIEVE_BITS)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = np.stack([c.to_numpy() for c in batch.columns], axis=1).ravel()
+            bit = hashes(coordinates(words, np.arange(0, len(words), length), length)) % np.uint64(size)
+            yield pa.RecordBatch.from_arrays([(bit >> np.uint64(6)).astype(np.int64), (np.uint64(1) << (bit & np.uint64(63))).view(np.int64)], ["place", "bits"])
+
+    marked = frequent.select(*word_columns(length)).mapInArrow(mark, "place long, bits long")
+    marked = marked.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.uint64)
+    bits[marked.column("place").to_numpy()] = marked.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
+def candidates(words: np.ndarray, length: int, shorter: np.ndarray | None) -> np.ndarray:
+    """All phrases of ``length`` frequent words whose two parts of one word less pass the sieve."""
+    n = max(0, len(words) - length + 2)
+    fits = np.logical_and.reduce([words[k : k + n] >= 0 for k in range(length - 1)])
+    if shorter is not None:
+        at = np.flatnonzero(fits)
+        bit = hashes(coordinates(words, at, length - 1)) % np.uint64(64 * len(shorter))
+        fits[at] = shorter[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)
+    return coordinates(words, np.flatnonzero(fits[:-1] & fits[1:]), length)
+
+
+def add_up(phrases: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct phrases, sorted, and the sum of the counts of each."""
+    if not len(n):
+        return phrases, n
+    order = np.lexsort(phrases[::-1]) if len(phrases) > 1 else np.argsort(phrases[0])
+    phrases = phrases[:, order]
+    starts = np.flatnonzero(np.append(True, (phrases[:, 1:] != phrases[:, :-1]).any(axis=0)))
+    return phrases[:, starts], np.add.reduceat(n[order], starts)
+
+
+def cells_by_part(phrases: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A row for each part that some of the phrases belong to, with these phrases and their counts."""
+    part = (hashes(phrases) >> np.uint64(33)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     names, starts = np.unique(part[order], return_index=True)
-    columns = [[c.tobytes() for c in np.split(column[order], starts[1:])][: len(names)] for column in (pairs, n)]
-    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *(pa.array(c, pa.binary()) for c in columns)], ["part", "pairs", "counts"])
+    columns = [[c.tobytes() for c in np.split(column[..., order], starts[1:], axis=-1)][: len(names)] for column in (phrases, n)]
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), *(pa.array(c, pa.binary()) for c in columns)], ["part", "phrases", "counts"])
+
+
+def word_columns(length: int) -> list[str]:
+    return [f"word_{k}" for k in range(1, length + 1)]
 
 
-def frequent_pairs(runs: DataFrame, length: int, min_count: int, total: int) -> DataFrame:
-    """(first, second, n): frequent phrases of ``length`` words as the id of all but the last word and the id of that.
+def count_phrases(runs: DataFrame, length: int, min_count: int, total: int, shorter: np.ndarray | None) -> DataFrame:
+    """(word_1, word_2, ..., n): the frequent phrases of ``length`` words, as ids.
 
-    ``runs`` has the ``words`` and, at each place, the id of the phrase of one
-    word less that starts there. Each task counts what it reads; the counts
-    are added up in parts of about ``PART_PAIRS`` of the ``total`` words.
+    ``shorter`` is the sieve of the phrases of one word less, if they have
+    more than one. Each task counts what it reads; the counts are added up in
+    parts of about ``PART_PAIRS`` of the ``total`` words.
     """
-    parts = total // PART_PAIRS + 1
+    parts, height = total // PART_PAIRS + 1, (length + 1) // 2
+    sent = runs.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = np.zeros(TILE * TILE, np.int64)
+        tile = np.zeros(TILE * TILE if length == 2 else 0, np.int64)
         for batch in batches:
             for part in slices(batch, 0, COUNTED_BYTES):
-                pairs = np.concatenate([neighbours(*row, length)[1] for row in zip(as_arrays(part.column(0)), as_arrays(part.column(1)))])
-                first, second = pairs >> ID_BITS, pairs & LAST_ID
-                dense = (first < TILE) & (second < TILE)
-                tile += np.bincount(first[dense] * TILE + second[dense], minlength=TILE * TILE)
-                yield cells_by_part(*np.unique(pairs[~dense], return_counts=True), parts)
-        used = np.flatnonzero(tile)
-        yield cells_by_part((used // TILE << ID_BITS) | used % TILE, tile[used], parts)
-
-    def add_up(part: pa.Table) -> pa.Table:
-        pairs, n = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.int64) for c in ("pairs", "counts"))
-        order = np.argsort(pairs, kind="stable")
-        found, starts = np.unique(pairs[order], return_index=True)
-        sums = np.add.reduceat(n[order], starts)
-        kept = sums >= min_count
-        return pa.table({"first": found[kept] >> ID_BITS, "second": found[kept] & LAST_ID, "n": sums[kept]})
-
-    counted = runs.mapInArrow(count, "part long, pairs binary, counts binary")
-    return counted.groupBy("part").applyInArrow(add_up, "first long, second long, n long")
-
-
-def encode_pairs(runs: DataFrame, pairs: DataFrame, length: int, folder: str) -> DataFrame:
-    """``runs`` with the ids of the phrases of ``length`` words in place of those of one word less."""
-    done, parts = runs.withColumn("longer", F.lit(None).cast("binary")), blocks(pairs)
-    for number, block in enumerate(parts, 1):
-        first, second, ids = (block.toArrow().column(c).to_numpy() for c in ("first", "second", "id"))
-        keys = (first << ID_BITS) | second
-        order = np.argsort(keys)
-        sent = runs.sparkSession.sparkContext.broadcast((keys[order], ids[order]))
-
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            keys, ids = (np.append(column, -1) for column in sent.value)
-            for batch in batches:
-                for part in slices(batch, 0):
-                    found = []
-                    for words, starts, before in zip(*map(as_arrays, part.columns)):
-                        at, wanted = neighbours(words, starts, length)
-                        place = np.searchsorted(keys[:-1], wanted)
-                        longer = np.full(len(words), -1, np.int32)
-                        longer[at] = np.where(keys[place] == wanted, ids[place], -1)
-                        found.append(merged(longer, before))
-                    yield pa.RecordBatch.from_arrays([*part.columns[:2], as_column(found)], ["words", "starts", "longer"])
-
-        done = stored(done.mapInArrow(run, "words binary, starts binary, longer binary"), f"{folder}/starts-{length}-{number}")
-    return done.select("words", F.col("longer").alias("starts"))
+                phrases = candidates(np.frombuffer(b"".join(part.column(0).to_pylist()), np.int32), length, sent.value)
+                if length == 2:
+                    first, second = phrases[0] >> ID_BITS, phrases[0] & LAST_ID
+                    dense = (first < TILE) & (second < TILE)
+                    tile += np.bincount(first[dense] * TILE + second[dense], minlength=TILE * TILE)
+                    phrases = phrases[:, ~dense]
+                yield cells_by_part(*add_up(phrases, np.ones(phrases.shape[1], np.int64)), parts)
+        if length == 2:
+            used = np.flatnonzero(tile)
+            yield cells_by_part((used // TILE << ID_BITS | used % TILE)[None], tile[used], parts)
+
+    def frequent(part: pa.Table) -> pa.Table:
+        phrases = np.concatenate([np.frombuffer(x, np.int64).reshape(height, -1) for x in part.column("phrases").to_pylist()], axis=1)
+        phrases, n = add_up(phrases, np.frombuffer(b"".join(part.column("counts").to_pylist()), np.int64))
+        phrases, n = phrases[:, n >= min_count], n[n >= min_count]
+        words = [half for row in phrases for half in (row >> ID_BITS, row & LAST_ID)]
+        if length % 2:
+            del words[-2]
+        return pa.table({**dict(zip(word_columns(length), words)), "n": n})
+
+    counted = runs.mapInArrow(count, "part long, phrases binary, counts binary")
+    return counted.groupBy("part").applyInArrow(frequent, ", ".join(f"{c} long" for c in [*word_columns(length), "n"]))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -214,17 +254,17 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, folder: st
     counts = stored(count_words(docs), f"{folder}/counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     words = ranked(counts.filter(F.col("n") >= min_count), f"{folder}/vocabulary")
-    runs = encode_words(docs, words, folder).withColumn("starts", F.col("words"))
-    shorter = words.select("id", "lang", F.col("word").alias("phrase"), "n")
-    found = shorter.withColumn("size", F.lit(1))
-    last = words.select(F.col("id").alias("second"), "word")
+    runs = encode_words(docs, words, folder)
+    shorter = words.select(F.col("id").alias("word_1"), "lang", F.col("word").alias("phrase"), "n")
+    found, passing = shorter.select("lang", "phrase", "n", F.lit(1).alias("size")), None
     for length in range(2, max_words + 1):
-        pairs = ranked(frequent_pairs(runs, length, min_count, total), f"{folder}/pairs-{length}")
+        *before, last = word_columns(length)
+        phrases = stored(count_phrases(runs, length, min_count, total, passing), f"{folder}/ids-{length}")
         if length < max_words:
-            runs = encode_pairs(runs, pairs, length, folder)
-        named = pairs.join(shorter.select(F.col("id").alias("first"), "lang", "phrase"), "first").join(last, "second")
-        shorter = stored(named.select("id", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n"), f"{folder}/phrases-{length}")
-        found = found.unionByName(shorter.withColumn("size", F.lit(length)))
+            passing = sieve(phrases, length)
+        named = phrases.join(shorter.drop("n"), before).join(words.select(F.col("id").alias(last), "word"), last)
+        shorter = stored(named.select(*before, last, "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n"), f"{folder}/phrases-{length}")
+        found = found.unionByName(shorter.select("lang", "phrase", "n", F.lit(length).alias("size")))
     return found, counts.groupBy("lang").agg(F.sum("n").alias("total"))
 
 

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -73,3 +74,15 @@ def test_ids_follow_frequency(spark, scratch_dir):
     rows = phrases.ranked(counts, f"{scratch_dir}/ranked").orderBy("id").toPandas()
     assert (rows.id == range(300_000)).all() and rows.n.is_monotonic_decreasing
     assert rows["first"].is_unique
+
+
+def test_many_words_store_no_more_copies_of_the_texts(spark, monkeypatch, scratch_dir):
+    texts = spark.createDataFrame([("en", " ".join(f"w{i * k % 97}" for i in range(2_000))) for k in range(1, 9)], "lang string, text string").coalesce(1)
+    words = spark.range(97).selectExpr("'en' as lang", "concat('w', id) as word", "99L as n", "id").coalesce(1)
+
+    def stored_bytes(at_once):
+        monkeypatch.setattr(phrases, "MAX_SYMBOLS", at_once)
+        phrases.encode_words(texts, words, f"{scratch_dir}/{at_once}")
+        return sum(f.stat().st_size for f in Path(scratch_dir, str(at_once)).rglob("*.parquet"))
+
+    assert stored_bytes(20) == stored_bytes(500_000)
