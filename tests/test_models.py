@@ -66,6 +66,12 @@ def test_features_use_only_earlier_days(spark):
     assert f1[(days[0], "M1")].smoothed_rate == 0.25 and f1[(days[0], "M1")].peer_rate == 0.25
 
 
+def test_models_do_not_read_the_feeds_again(spark, sf0001):
+    # The features are stored, so what is left to do for the scores reads no readings.
+    for job in (models.predict_next_day_exception, models.meter_profile_clusters, models.meter_anomaly_scores):
+        assert not [f for f in job(spark, sf0001).inputFiles() if "_readings" in f], job.__name__
+
+
 def test_clusters_cover_reporting_meters(spark, sf001):
     out = models.meter_profile_clusters(spark, sf001).toPandas()
     _, hes = duckdb_rows(HES_DAILY_COUNTS_SQL, sf001)
